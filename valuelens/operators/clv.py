@@ -104,7 +104,8 @@ def score_clv(enriched: DataFrame, predictions: DataFrame, a: ClvAssumptions = D
     surv = survival_probability(pred, conf)
     net = F.col("base_revenue") - F.col("ftp_cost") - F.col("allocated_cost")
     margin = net * (F.lit(1.0) - F.col("pd_risk"))
-    cols = [c for c in enriched.columns] + ["predicted_value", "confidence"]
+    added = ["base_revenue", "ftp_cost", "allocated_cost", "pd_risk"]
+    cols = [c for c in enriched.columns if c not in added] + ["predicted_value", "confidence"] + added
     return df.select(
         *cols,
         round_half_even(surv, 4).alias("survival_probability"),

@@ -92,13 +92,14 @@ def with_running_sums(df: DataFrame, order: Sequence[Column], sum_cols: Sequence
         T.StructField(f"_cum_{c}", T.LongType() if isinstance(ranged.schema[c].dataType, T.IntegralType)
                       else T.DoubleType()) for c in cols]
 
+    integral = {c: isinstance(ranged.schema[c].dataType, T.IntegralType) for c in cols}
+
     def running(batches):
         carry = {c: 0 for c in cols}
         for pdf in batches:
             pdf = pdf.sort_values("_mid", kind="stable")
             for c in cols:
-                integral = isinstance(ranged.schema[c].dataType, T.IntegralType)
-                vals = pdf[c].fillna(0).astype("int64" if integral else "float64")
+                vals = pdf[c].fillna(0).astype("int64" if integral[c] else "float64")
                 cum = vals.cumsum() + carry[c]
                 if len(cum):
                     carry[c] = cum.iloc[-1]
