@@ -157,7 +157,8 @@ def campaign_counts(contacts: DataFrame, campaigns: DataFrame) -> DataFrame:
 
     ``campaigns`` is a fixed dimension of a few dozen rows, so it is broadcast."""
     dims = campaigns.select("campaign_id", "start_date", "end_date")
-    day = F.to_date(F.col("contacted_at"))
+    # UTC calendar day, independent of the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("contacted_at")) / F.lit(86_400_000_000)).cast("int"))
     outside = (day < F.col("start_date")) | (F.col("end_date").isNotNull() & (day > F.col("end_date")))
     joined = contacts.select("campaign_id", "y", "contacted_at").join(F.broadcast(dims), "campaign_id", "inner")
     return joined.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("contacts"),
