@@ -102,11 +102,11 @@ class OfferSink:
         commit_once(self.contacts, src, batch_id, lambda: new_contacts)
 
 
-def run_offer_stream(spark: SparkSession, folder: str, root: str, scores_glob: str | None = None,
-                     contacts_glob: str | None = None, max_files_per_trigger: int | None = None,
-                     available_now: bool = True):
-    scores = table_stream(spark, folder, "propensity_scores", scores_glob, max_files_per_trigger)
-    contacts = table_stream(spark, folder, "campaign_contacts", contacts_glob, max_files_per_trigger)
+def run_offer_stream(spark: SparkSession, scores_folder: str, contacts_folder: str, root: str,
+                     scores_glob: str | None = None, contacts_glob: str | None = None,
+                     max_files_per_trigger: int | None = None, available_now: bool = True):
+    scores = table_stream(spark, scores_folder, "propensity_scores", scores_glob, max_files_per_trigger)
+    contacts = table_stream(spark, contacts_folder, "campaign_contacts", contacts_glob, max_files_per_trigger)
     return start(offer_state(scores, contacts), f"{root}/_checkpoints/state", OfferSink(spark, root),
                  "offer_scoring", available_now)
 
@@ -114,5 +114,6 @@ def run_offer_stream(spark: SparkSession, folder: str, root: str, scores_glob: s
 def stream_offer_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run both streams until caught up; return the maintained recommendation table."""
     root = work_folder(spark, tables_dir, "streams", "offer_scoring")
-    run_offer_stream(spark, tables_dir, root, "propensity_scores.parquet", "campaign_contacts.parquet").awaitTermination()
+    run_offer_stream(spark, tables_dir, tables_dir, root, "propensity_scores.parquet",
+                     "campaign_contacts.parquet").awaitTermination()
     return VersionedTable(spark, f"{root}/recommendations").read().select(*OFFER_STREAM_COLUMNS)
