@@ -86,9 +86,9 @@ def run_clv_stream(spark: SparkSession, accounts_folder: str, predictions_folder
     return q, qq
 
 
-def stream_clv_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_clv_scoring(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the streams over the tables until caught up; return the maintained scored table."""
-    root = work_folder(spark, tables_dir, "streams", "clv_scoring")
+    root = root or work_folder(spark, tables_dir, "streams", "clv_scoring")
     for q in run_clv_stream(spark, tables_dir, tables_dir, root, "churn_accounts.parquet",
                             "churn_predictions.parquet"):
         q.awaitTermination()

@@ -67,9 +67,9 @@ def run_contacts_stream(spark: SparkSession, folder: str, root: str, file_glob:
     return q, qq
 
 
-def stream_campaign_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_campaign_contacts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the delivery stream until caught up; return the maintained cleaned contact table."""
-    root = work_folder(spark, tables_dir, "streams", "campaign_contacts")
+    root = root or work_folder(spark, tables_dir, "streams", "campaign_contacts")
     for q in run_contacts_stream(spark, tables_dir, root, "campaign_contacts.parquet"):
         q.awaitTermination()
     return VersionedTable(spark, f"{root}/contacts").read().select(*[F.col(f"`{c}`") for c in CONTACTS.columns])
@@ -84,9 +84,9 @@ def campaign_uptake_table(spark: SparkSession, root: str, campaigns: DataFrame)
     return full.select("campaign_id", "contacts", "subscribed", "uptake_rate", "outside_window")
 
 
-def stream_campaign_uptake(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_campaign_uptake(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the delivery stream with running campaign counts; return the per-campaign table."""
-    root = work_folder(spark, tables_dir, "streams", "campaign_uptake")
+    root = root or work_folder(spark, tables_dir, "streams", "campaign_uptake")
     campaigns = read_table(spark, tables_dir, "campaigns")
     for q in run_contacts_stream(spark, tables_dir, root, "campaign_contacts.parquet", campaigns):
         q.awaitTermination()

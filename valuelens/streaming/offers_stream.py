@@ -111,9 +111,9 @@ def run_offer_stream(spark: SparkSession, scores_folder: str, contacts_folder: s
                  "offer_scoring", available_now)
 
 
-def stream_offer_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_offer_scoring(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run both streams until caught up; return the maintained recommendation table."""
-    root = work_folder(spark, tables_dir, "streams", "offer_scoring")
+    root = root or work_folder(spark, tables_dir, "streams", "offer_scoring")
     run_offer_stream(spark, tables_dir, tables_dir, root, "propensity_scores.parquet",
                      "campaign_contacts.parquet").awaitTermination()
     return VersionedTable(spark, f"{root}/recommendations").read().select(*OFFER_STREAM_COLUMNS)
