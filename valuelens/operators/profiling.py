@@ -155,15 +155,21 @@ def conditional_uptake(df: DataFrame, given: str = "housing", target: str = "y")
 def campaign_counts(contacts: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per campaign id: contacts, subscriptions and contacts outside the campaign's dates.
 
-    ``campaigns`` is a fixed dimension of a few dozen rows, so it is broadcast."""
+    Contacts are first counted per (campaign, UTC day), a partial aggregate that
+    combines map-side however hot a campaign is, so the join with the campaign
+    dimension sees at most campaigns x days rows; Spark picks the join strategy
+    from the measured sizes."""
     dims = campaigns.select("campaign_id", "start_date", "end_date")
     # UTC calendar day, independent of the session time zone.
     day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("contacted_at")) / F.lit(86_400_000_000)).cast("int"))
-    outside = (day < F.col("start_date")) | (F.col("end_date").isNotNull() & (day > F.col("end_date")))
-    joined = contacts.select("campaign_id", "y", "contacted_at").join(F.broadcast(dims), "campaign_id", "inner")
-    return joined.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("contacts"),
-                                             F.count_if(F.col("y") == "yes").alias("subscribed"),
-                                             F.count_if(F.coalesce(outside, F.lit(False))).alias("outside_window"))
+    daily = (contacts.select("campaign_id", day.alias("_day"), "y")
+             .groupBy("campaign_id", "_day")
+             .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("y") == "yes").alias("_yes")))
+    outside = (F.col("_day") < F.col("start_date")) | (F.col("end_date").isNotNull() & (F.col("_day") > F.col("end_date")))
+    joined = daily.join(dims, "campaign_id", "inner")
+    return joined.groupBy("campaign_id").agg(
+        F.sum("_n").alias("contacts"), F.sum("_yes").alias("subscribed"),
+        F.sum(F.when(F.coalesce(outside, F.lit(False)), F.col("_n")).otherwise(F.lit(0))).alias("outside_window"))
 
 
 def campaign_uptake(contacts: DataFrame, campaigns: DataFrame) -> DataFrame:
