@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from valuelens.llm.words import mix, text_blocks, word_hashes
 
-_SAMPLED, _REPEATS = 2, 40
+_SAMPLED, _REPEATS = 3, 60
 _ITEMS_AT_ONCE = 20_000
 
 
@@ -51,12 +51,29 @@ def edits(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     return int(row[best]), best
 
 
+def _known_runs(words: np.ndarray, runs: np.ndarray, length: int) -> np.ndarray:
+    """For each word, how many runs of ``length`` words that begin before it are among the sorted ``runs``."""
+    known = np.zeros(len(words) + 1, np.int64)
+    found = _runs(words, length)
+    if len(found) and len(runs):
+        known[1:len(found) + 1] = np.cumsum(runs[np.minimum(np.searchsorted(runs, found), len(runs) - 1)] == found)
+        known[len(found) + 1:] = known[len(found)]
+    return known
+
+
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    out = words[:max(0, len(words) - length + 1)]
+    for k in range(1, length):
+        out = out * np.uint64(3) + words[k:k + len(out)]
+    return out
+
+
 def _finder(items: list[tuple[int, np.ndarray]], percent: int):
     """Arrow function that finds ``items`` in batches of (doc_id, text)."""
     by_length: dict[int, list[int]] = {}
     for k, (_, words) in enumerate(items):
         by_length.setdefault(len(words), []).append(k)
-    pairs = np.unique(np.concatenate([w[:-1] * np.uint64(3) + w[1:] for _, w in items if len(w) > 1] or [np.zeros(0, np.uint64)]))
+    runs_of = {n: np.unique(np.concatenate([_runs(w, n) for _, w in items])) for n in (2, 3)}
     rng = np.random.default_rng(11)
     tables = []
     for length, group in sorted(by_length.items()):
@@ -65,14 +82,16 @@ def _finder(items: list[tuple[int, np.ndarray]], percent: int):
         order = np.argsort(keys, kind="stable")
         tables.append((length, length * (100 - percent) // 100, at, keys[order], np.tile(group, _REPEATS)[order]))
 
-    def windows(words: np.ndarray, first: np.ndarray, length: int, most: int, known: np.ndarray):
+    def windows(words: np.ndarray, first: np.ndarray, length: int, most: int, known: dict[int, np.ndarray]):
         """(text, first word, words) where an item of this length may begin.
 
-        Each edit breaks two word pairs at most, so a window with too few pairs known from items holds none.
+        Each edit breaks at most n runs of n words and may push one out of the window, so a window with too few runs
+        known from items holds none.
         """
         starts = np.arange(len(words))
-        ends = np.minimum(starts + length - 1, len(words) - 1)
-        starts = np.flatnonzero(known[ends] - known[starts] >= length - 1 - 3 * most)
+        for n, before in known.items():
+            ends = np.clip(starts + length - n + 1, starts, len(words))
+            starts = starts[before[ends] - before[starts] >= length - n + 1 - (n + 1) * most]
         text = np.searchsorted(first, starts, "right") - 1
         left = first[text + 1] - starts
         starts, text, left = (x[left >= length - most] for x in (starts, text, left))
@@ -86,10 +105,7 @@ def _finder(items: list[tuple[int, np.ndarray]], percent: int):
                 words, first = word_hashes(data, offsets)
                 if not len(words):
                     continue
-                joined = words[:-1] * np.uint64(3) + words[1:]
-                known = np.zeros(len(words), np.int64)
-                if len(pairs):
-                    known[1:] = np.cumsum(pairs[np.minimum(np.searchsorted(pairs, joined), len(pairs) - 1)] == joined)
+                known = {n: _known_runs(words, runs, n) for n, runs in runs_of.items()}
                 for (length, most, *_), into in zip(tables, seen):
                     text, start, runs = windows(words, first, length, most, known)
                     if len(text):
@@ -101,6 +117,9 @@ def _finder(items: list[tuple[int, np.ndarray]], percent: int):
                     low, high = np.searchsorted(keys, got, "left"), np.searchsorted(keys, got, "right")
                     tried = {(w, k) for r, w in zip(*np.nonzero(high > low)) for k in owners[low[r, w]:high[r, w]].tolist()}
                     for w, k in tried:
+                        # Each word of the item that the window lacks is an edit.
+                        if len(items[k][1]) - np.isin(items[k][1], runs[w]).sum() > most:
+                            continue
                         off, size = edits(items[k][1], runs[w][runs[w] > 0])
                         place = (int(text[w]), k)
                         if off <= most and (off, int(start[w])) < best.get(place, (most + 1,))[:2]:
