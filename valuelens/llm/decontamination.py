@@ -73,30 +73,33 @@ def _finder(items: list[tuple[int, np.ndarray]], percent: int):
     by_length: dict[int, list[int]] = {}
     for k, (_, words) in enumerate(items):
         by_length.setdefault(len(words), []).append(k)
-    runs_of = {n: np.unique(np.concatenate([_runs(w, n) for _, w in items])) for n in (2, 3)}
+    all_triples = np.unique(np.concatenate([_runs(w, 3) for _, w in items]))
     rng = np.random.default_rng(11)
     tables = []
     for length, group in sorted(by_length.items()):
         at = np.stack([rng.choice(max(2 * length, _SAMPLED), _SAMPLED, replace=False) for _ in range(_REPEATS)])
         keys = walk(np.stack([items[k][1] for k in group]), at).ravel()
         order = np.argsort(keys, kind="stable")
-        tables.append((length, length * (100 - percent) // 100, at, keys[order], np.tile(group, _REPEATS)[order]))
+        triples = np.unique(np.concatenate([_runs(items[k][1], 3) for k in group]))
+        tables.append((length, length * (100 - percent) // 100, triples, at, keys[order], np.tile(group, _REPEATS)[order]))
 
-    def windows(words: np.ndarray, first: np.ndarray, length: int, most: int, known: dict[int, np.ndarray]):
+    def windows(words: np.ndarray, first: np.ndarray, length: int, most: int, triples: np.ndarray, known: np.ndarray):
         """(text, first word, words) where an item of this length may begin.
 
-        Each edit breaks at most n runs of n words and may push one out of the window, so a window with too few runs
-        known from items holds none.
+        Each edit breaks at most three runs of three words and may push one out of the window, so a window with too
+        few runs known from items holds none.
         """
-        starts = np.arange(len(words))
-        for n, before in known.items():
-            ends = np.clip(starts + length - n + 1, starts, len(words))
-            starts = starts[before[ends] - before[starts] >= length - n + 1 - (n + 1) * most]
+        reach = min(max(length - 2, 0), len(words))
+        inside = np.append(known[reach:] - known[:len(known) - reach], known[-1] - known[len(known) - reach:])[:len(words)]
+        starts = np.flatnonzero(inside >= length - 2 - 4 * most)
         text = np.searchsorted(first, starts, "right") - 1
         left = first[text + 1] - starts
         starts, text, left = (x[left >= length - most] for x in (starts, text, left))
         at = starts[:, None] + np.arange(length + most)
-        return text, starts - first[text], np.where(np.arange(length + most) < left[:, None], words[np.minimum(at, len(words) - 1)], np.uint64(0))
+        runs = np.where(np.arange(length + most) < left[:, None], words[np.minimum(at, len(words) - 1)], np.uint64(0))
+        # The same once more, with the runs of the items of this length alone.
+        own = np.isin(_runs(runs[:, :length].T, 3), triples).sum(axis=0) >= length - 2 - 4 * most
+        return text[own], (starts - first[text])[own], runs[own]
 
     def run(batches):
         for batch in batches:
@@ -105,14 +108,16 @@ def _finder(items: list[tuple[int, np.ndarray]], percent: int):
                 words, first = word_hashes(data, offsets)
                 if not len(words):
                     continue
-                known = {n: _known_runs(words, runs, n) for n, runs in runs_of.items()}
-                for (length, most, *_), into in zip(tables, seen):
-                    text, start, runs = windows(words, first, length, most, known)
+                known = _known_runs(words, all_triples, 3)
+                for (length, most, triples, *_), into in zip(tables, seen):
+                    text, start, runs = windows(words, first, length, most, triples, known)
                     if len(text):
                         into.append((text + row, start, runs))
             best: dict[tuple[int, int], tuple[int, int, int]] = {}
-            for (length, most, at, keys, owners), parts in zip(tables, seen):
-                for text, start, runs in parts:
+            for (length, most, _, at, keys, owners), parts in zip(tables, seen):
+                whole = [np.concatenate(x) for x in zip(*parts)]
+                for k in range(0, len(whole[0]) if parts else 0, 2000):
+                    text, start, runs = (x[k:k + 2000] for x in whole)
                     got = walk(runs[:, :length], at)
                     low, high = np.searchsorted(keys, got, "left"), np.searchsorted(keys, got, "right")
                     tried = {(w, k) for r, w in zip(*np.nonzero(high > low)) for k in owners[low[r, w]:high[r, w]].tolist()}
