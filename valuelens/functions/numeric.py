@@ -28,13 +28,3 @@ def clip(col: Column, lower: float | None = None, upper: float | None = None) ->
     if upper is not None:
         out = F.when(out.isNull(), None).when(out > F.lit(upper), F.lit(upper)).otherwise(out)
     return out
-
-
-def safe_divide(num: Column, den: Column) -> Column:
-    """``num / den``, NULL when the denominator is 0 or NULL (works with ANSI mode on)."""
-    return F.try_divide(num.cast("double"), den.cast("double"))
-
-
-def to_micros(ts: Column) -> Column:
-    """Microseconds since the epoch of a timestamp, for ordering structs."""
-    return F.unix_micros(ts)

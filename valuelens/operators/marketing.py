@@ -48,12 +48,3 @@ def propensities_from_state(state: DataFrame, catalog: Catalog = DEFAULT_CATALOG
         out.append(F.when(hi.isNotNull() & hi["r"].eqNullSafe(lo["r"]), hi["r"]["propensity"])
                    .cast("double").alias(f"propensity_{code}"))
     return state.select(*out)
-
-
-def propensity_state_aggs(catalog: Catalog = DEFAULT_CATALOG) -> list:
-    """Merge aggregates for states produced by :func:`combine_propensity_scores`."""
-    aggs = []
-    for code in catalog.codes:
-        aggs.append(F.max(f"_hi_{code}").alias(f"_hi_{code}"))
-        aggs.append(F.min(f"_lo_{code}").alias(f"_lo_{code}"))
-    return aggs

@@ -68,13 +68,16 @@ def recommendation_columns(catalog: Catalog = DEFAULT_CATALOG) -> list[str]:
             + ["next_best_offer", "nbo_expected_value", "opportunity_value", "opportunity_rank"])
 
 
-def recommend_offers(propensities: DataFrame, profiles: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
-    """Recommendations for clients with both scores and a profile, ranked by opportunity."""
+def score_offers(propensities: DataFrame, profiles: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """Recommendations for clients with both scores and a profile, not ranked, which needs no sort of the book."""
     joined = propensities.join(profiles.select("client_id", "age", "job", "balance", "housing", "loan", "y"),
                                "client_id", "inner")
-    offered = offer_columns(joined, catalog)
-    ranked = rank_by_opportunity(offered)
-    return ranked.select(*recommendation_columns(catalog))
+    return offer_columns(joined, catalog).select(*recommendation_columns(catalog)[:-1])
+
+
+def recommend_offers(propensities: DataFrame, profiles: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """``score_offers`` with every client's rank by opportunity."""
+    return rank_by_opportunity(score_offers(propensities, profiles, catalog)).select(*recommendation_columns(catalog))
 
 
 def rank_by_opportunity(df: DataFrame) -> DataFrame:
@@ -165,7 +168,9 @@ def uptake_by_job(profiles: DataFrame, min_size: int = 300) -> DataFrame:
 def target_list(recs: DataFrame, k: int = 500, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """The ``k`` best-ranked clients for the call list, propensities at 3 dp."""
     props = [round_half_even(F.col(f"propensity_{c}"), 3).alias(f"propensity_{c}") for c in catalog.codes]
-    return recs.where(F.col("opportunity_rank") <= k).select(
+    best = [F.col("opportunity_value").desc(), F.col("client_id").asc()]
+    top = recs.drop("opportunity_rank").orderBy(*best).limit(k)
+    return top.withColumn("opportunity_rank", F.row_number().over(Window.orderBy(*best)).cast("long")).select(
         "opportunity_rank", "client_id", "age", "job", "balance", *props, "next_best_offer", "nbo_expected_value",
         "opportunity_value")
 

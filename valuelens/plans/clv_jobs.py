@@ -183,10 +183,3 @@ def approx_clv_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clv_dashboard_refresh(spark: SparkSession, tables_dir: str, selection: dict | None = None) -> DataFrame:
     from valuelens.plans.dashboards import refresh_clv_dashboard
     return refresh_clv_dashboard(scored_segments(spark, tables_dir), selection)
-
-
-def churn_scored_with_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current accounts with engineered features and segments, ready for a churn model."""
-    acc = current_accounts(spark, tables_dir)
-    return acc.join(churn_features(acc), "customer_id").join(customer_segments(acc), "customer_id").withColumn(
-        "gender", F.col("gender"))

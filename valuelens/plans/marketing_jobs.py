@@ -13,7 +13,7 @@ from valuelens.operators.ingest import CONTACTS
 from valuelens.operators.marketing import client_profile, combine_propensity_scores
 from valuelens.operators.sampling import product_labels, stratified_folds, stratified_split
 from valuelens.plans.clv_jobs import scored_customers
-from valuelens.session import work_folder
+from valuelens.session import checkpoint_root, work_folder
 from valuelens.sources.tables import read_table
 from valuelens.sources.versioned import VersionedTable
 
@@ -37,6 +37,11 @@ def recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return of.recommend_offers(propensities(spark, tables_dir), client_profiles(spark, tables_dir))
 
 
+def scored_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recommendations without ranks, for reports that need none."""
+    return of.score_offers(propensities(spark, tables_dir), client_profiles(spark, tables_dir))
+
+
 def recommend_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the recommendation table with its KPI and offer-mix reports; return it."""
     recs = VersionedTable(spark, work_folder(spark, tables_dir, "offers", "recommendations")).write(
@@ -67,15 +72,15 @@ def opportunity_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def offer_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return of.offer_mix(recommendations(spark, tables_dir))
+    return of.offer_mix(scored_offers(spark, tables_dir))
 
 
 def opportunity_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return of.opportunity_by_age(recommendations(spark, tables_dir))
+    return of.opportunity_by_age(scored_offers(spark, tables_dir))
 
 
 def opportunity_by_job(spark: SparkSession, tables_dir: str, min_size: int = 300) -> DataFrame:
-    return of.opportunity_by_job(recommendations(spark, tables_dir), min_size)
+    return of.opportunity_by_job(scored_offers(spark, tables_dir), min_size)
 
 
 def uptake_by_job(spark: SparkSession, tables_dir: str, min_size: int = 300) -> DataFrame:
@@ -83,7 +88,7 @@ def uptake_by_job(spark: SparkSession, tables_dir: str, min_size: int = 300) ->
 
 
 def target_list(spark: SparkSession, tables_dir: str, k: int = 500) -> DataFrame:
-    return of.target_list(recommendations(spark, tables_dir), k)
+    return of.target_list(scored_offers(spark, tables_dir), k)
 
 
 def search_target_list(spark: SparkSession, tables_dir: str, search: str = "", sort_col: str = "opportunity_rank",
@@ -93,11 +98,11 @@ def search_target_list(spark: SparkSession, tables_dir: str, search: str = "", s
 
 
 def retention_adjusted_opportunity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return of.retention_adjusted_opportunity(recommendations(spark, tables_dir), scored_customers(spark, tables_dir))
+    return of.retention_adjusted_opportunity(scored_offers(spark, tables_dir), scored_customers(spark, tables_dir))
 
 
 def approx_opportunity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return of.approx_opportunity_quantiles(recommendations(spark, tables_dir))
+    return of.approx_opportunity_quantiles(scored_offers(spark, tables_dir))
 
 
 # ---- evaluation of the given propensities --------------------------------------------
@@ -116,7 +121,8 @@ def lift_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-product model figures; also written as one JSON document keyed by product."""
-    metrics = ev.model_metrics(outcome_pairs(spark, tables_dir))
+    checkpoint_root(spark)
+    metrics = ev.model_metrics(outcome_pairs(spark, tables_dir).checkpoint()).checkpoint()
     from valuelens.sources.files import write_metrics
     write_metrics(metrics, work_folder(spark, tables_dir, "offers", "metrics"))
     return metrics

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 def build_session(app: str = "valuelens", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Session with the settings the library relies on (UTC, AQE, ANSI off for reports)."""
+    """Session with the settings the library relies on (UTC, AQE, unused checkpoints removed)."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
@@ -25,6 +25,7 @@ def build_session(app: str = "valuelens", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -53,8 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             if not sc.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
             root = tempfile.mkdtemp(prefix="valuelens-")
+            spark.conf.set("valuelens.work.root", root)
         sc.setCheckpointDir(root)
-    return root or sc.getCheckpointDir()
+    return root or spark.conf.get("valuelens.work.root", None) or sc.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, tables_dir: str, *parts: str) -> str:
