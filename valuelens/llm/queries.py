@@ -55,7 +55,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels; the rest are held out."""
     docs = _read(spark, tables_dir, "documents")
     labels = _read(spark, tables_dir, "labels").where(_remainder(5) != 0).select("doc_id", "toxic")
-    found = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    # The model takes 1,500 texts of each label, so at most 2,000 ids of each are chosen before any text is read.
+    few = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(2000) for k in (0, 1)]
+    sample = docs.select("doc_id", "text").join(F.broadcast(few[0].unionByName(few[1])), "doc_id")
+    found = toxicity.score_toxicity(docs, toxicity.train_toxicity(sample))
     return found.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", "predicted")
 
 
