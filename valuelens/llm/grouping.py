@@ -50,23 +50,27 @@ def group_similar(items: DataFrame, keys: DataFrame, distance: Callable[[str, st
     ``items`` has an ``id`` and what ``distance`` and ``near`` read under two aliases; ``keys`` (id, key) puts
     every pair that may link under one key at least; ``confirm`` keeps the pairs (a, b) that truly link.
 
-    Two rounds hold one item of each group so far against the first group of each key, which settles most of a
-    large group with a few pairs per item.  Then all pairs under a key that are still in different groups are
-    tried, so no link that would join two groups is missed.
+    Two rounds hold one item of each group so far against one item of each key: the one that shares its keys with
+    the most others, as the text that many copies were made from does.  That settles most of a large group with a
+    few pairs per item.  Then all pairs under a key that are still in different groups are tried, so no link that
+    would join two groups is missed.
     """
-    shared = keys.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
-    held = cut(keys.join(shared.select("key"), "key").withColumn("component", F.col("id")))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    # An item has few keys, so gathering them with their sizes is bounded.
+    held = cut(keys.join(shared, "key").groupBy("id").agg(F.sum("n").alias("weight"), F.collect_list("key").alias("keys"))
+               .select("id", "weight", F.explode("keys").alias("key"), F.col("id").alias("component")))
     links = None
     for closest in (False, True):
-        members = held.groupBy("key", "component").agg(F.min("id").alias("id"))
-        first = members.groupBy("key").agg(F.min("component").alias("target"))
-        first = members.join(first, "key").where("component = target").select("key", "target", F.col("id").alias("lo"))
-        tried = (members.join(first, "key").where("component > target").select("component", F.col("id").alias("hi"), "lo").distinct()
+        members = held.groupBy("key", "component").agg(F.max(F.struct("weight", F.bitwise_not("id").alias("id"))).alias("top"))
+        first = (members.groupBy("key").agg(F.max(F.struct("top", "component")).alias("first"))
+                 .select("key", F.col("first.component").alias("target"), F.bitwise_not("first.top.id").alias("lo"), F.col("first.top.weight").alias("weight")))
+        tried = (members.join(first, "key").where("component != target")
+                 .select("component", F.bitwise_not("top.id").alias("hi"), "lo", "weight").distinct()
                  .join(items.alias("x"), F.col("x.id") == F.col("hi"))
                  .join(items.alias("y"), (F.col("y.id") == F.col("lo")) & near("x", "y"))
                  .groupBy("component").agg(F.min_by(F.struct("hi", "lo"), F.struct(distance("x", "y"), "lo") if closest
-                                                    else F.struct("lo")).alias("pair")))
-        found = cut(confirm(tried.select(F.col("pair.lo").alias("a"), F.col("pair.hi").alias("b"))))
+                                                    else F.struct(-F.col("weight"), "lo")).alias("pair")))
+        found = cut(confirm(tried.select(F.least("pair.lo", "pair.hi").alias("a"), F.greatest("pair.lo", "pair.hi").alias("b")).distinct()))
         groups = components(found if links is None else links.unionByName(found))
         links = groups.select(F.col("component").alias("a"), F.col("id").alias("b"))
         held = _open(held.drop("component"), groups)
@@ -79,7 +83,7 @@ def group_similar(items: DataFrame, keys: DataFrame, distance: Callable[[str, st
 
 def _open(held: DataFrame, groups: DataFrame) -> DataFrame:
     """Rows of the keys whose items are in different groups."""
-    placed = held.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    placed = held.join(groups, "id", "left").select("key", "id", "weight", F.coalesce("component", "id").alias("component"))
     mixed = (placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo < hi").select("key"))
     return cut(placed.join(mixed, "key"))
