@@ -119,8 +119,12 @@ def train_languages(docs: DataFrame, pieces: list[bytes], texts_per_language: in
     hashes, of each at most ``chars_per_text`` characters.  Null texts and languages are left out.
     """
     from pyspark.sql.window import Window
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    known = docs.where("lang is not null and text is not null").select("lang", F.substring("text", 1, chars_per_text).alias("text"))
+    known = (docs.where("lang is not null and text is not null").select("lang", F.substring("text", 1, chars_per_text).alias("text"))
+             .withColumn("h", F.xxhash64("text")))
+    # One language may hold most texts, so its smallest hashes are first found in 64 parts.
+    part = F.row_number().over(Window.partitionBy("lang", F.pmod("h", F.lit(64))).orderBy("h"))
+    known = known.withColumn("k", part).where(F.col("k") <= texts_per_language)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
     counts: dict[str, dict[bytes, int]] = {}
     for lang, text in known.withColumn("k", rank).where(F.col("k") <= texts_per_language).select("lang", "text").collect():
         data = np.frombuffer(text.encode(), np.uint8)
