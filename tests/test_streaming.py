@@ -4,11 +4,14 @@ import os
 
 from pyspark.sql import functions as F
 
+from valuelens.operators.ingest import CONTACTS, PREDICTIONS
 from valuelens.plans import clv_jobs as cj
 from valuelens.plans import marketing_jobs as mj
+from valuelens.plans.ingest_jobs import run_snapshot_ingest
 from valuelens.sources.tables import read_table
 from valuelens.sources.versioned import VersionedTable
 from valuelens.streaming import clv_stream, contacts_stream, offers_stream
+from valuelens.streaming.common import start, table_stream
 
 
 def _pieces(spark, tables_dir, name, parts=4):
@@ -56,14 +59,13 @@ def test_contacts_and_uptake_stream_equal_batch(spark, sf0001, scratch):
         q.awaitTermination()
     got = VersionedTable(spark, f"{root}/contacts").read()
     assert _same(got, mj.cleaned_contacts(spark, sf0001))
-    uptake = contacts_stream.campaign_uptake_table(spark, root, campaigns)
+    uptake = VersionedTable(spark, f"{root}/campaign_uptake").read()
     assert _same(uptake, mj.campaign_uptake(spark, sf0001).select(*uptake.columns))
 
 
 def test_replayed_batch_is_skipped(spark, sf0001, scratch):
     root = os.path.join(scratch, "replay")
     sink = contacts_stream.ContactsSink(spark, root)
-    from valuelens.operators.ingest import CONTACTS
     state = CONTACTS.state(read_table(spark, sf0001, "campaign_contacts"))
     sink(state, 0)
     sink(state, 0)
@@ -87,3 +89,24 @@ def test_offer_stream_equals_batch(spark, sf0001, scratch):
     want = mj.recommendations(spark, sf0001).select(*offers_stream.OFFER_STREAM_COLUMNS)
     assert _same(got, want)
 
+
+def test_new_checkpoint_folder_skips_no_batch(spark, sf0001, scratch):
+    src, root = os.path.join(scratch, "again"), os.path.join(scratch, "again_out")
+    pieces = _pieces(spark, sf0001, "campaign_contacts", 2)
+    for k, piece in enumerate(pieces):
+        _land([piece], src)
+        state = CONTACTS.state(table_stream(spark, src, "campaign_contacts"))
+        start(state, f"{root}/checkpoint-{k}", contacts_stream.ContactsSink(spark, root), f"contacts_{k}").awaitTermination()
+    assert _same(VersionedTable(spark, f"{root}/contacts").read(), mj.cleaned_contacts(spark, sf0001))
+
+
+def test_quarantine_outlives_a_clean_load(spark, sf0001, scratch):
+    raw, root = read_table(spark, sf0001, "churn_predictions"), os.path.join(scratch, "loads")
+    quarantine = VersionedTable(spark, f"{root}/quarantine")
+    run_snapshot_ingest(spark, raw, PREDICTIONS, root)
+    first = quarantine.read()
+    assert first.where("row is not null").count() > 0
+    clean = raw.where("predicted_value in (0, 1) and prediction_confidence_percentage between 0 and 1")
+    for load in (clean, raw):
+        run_snapshot_ingest(spark, load, PREDICTIONS, root)
+        assert _same(quarantine.read(), first)

@@ -2,8 +2,8 @@
 
 Every load is folded into the kept latest-row state (an associative aggregate), so
 later loads upsert by key, rerunning a load changes nothing, and the current table
-is always the one a single pass over all loads would give.  Rejected rows and tied
-keys go to a quarantine table with a reason.
+is always the one a single pass over all loads would give.  Rejected rows of every load
+and the keys that are tied now are in a quarantine table with a reason, equal rows once.
 """
 
 from __future__ import annotations
@@ -24,7 +24,12 @@ def run_snapshot_ingest(spark: SparkSession, raw: DataFrame, spec: SnapshotSpec,
     merged = load_state if previous is None else spec.merge(previous, load_state)
     state = state_table.write(merged)
     current = VersionedTable(spark, f"{folder}/current").write(spec.publish(state))
-    VersionedTable(spark, f"{folder}/quarantine").write(spec.quarantine(raw, state))
+    rejected, quarantine = spec.quarantine(raw, state), VersionedTable(spark, f"{folder}/quarantine")
+    earlier = quarantine.read()
+    if earlier is not None:
+        # Tied keys carry no row; whether they are still tied is told by the merged state alone.
+        rejected = rejected.unionByName(earlier.where("row is not null"))
+    quarantine.write(rejected.distinct())
     return current
 
 

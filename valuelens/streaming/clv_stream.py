@@ -13,7 +13,7 @@ from valuelens.operators.latest import HI, LO
 from valuelens.session import work_folder
 from valuelens.sources.schemas import schema_of
 from valuelens.sources.versioned import VersionedTable
-from valuelens.streaming.common import commit_once, merge_by_key, rejects_of, start, start_quarantine, table_stream
+from valuelens.streaming.common import commit_once, commit_source, merge_by_key, rejects_of, start, start_quarantine, table_stream
 
 SCORED_STREAM_COLUMNS = ("customer_id", "predicted_value", "confidence", "base_revenue", "ftp_cost",
                          "allocated_cost", "pd_risk", "survival_probability", "churn_probability",
@@ -66,7 +66,7 @@ class ScoredSink:
         predictions = _side(changed, "p", PREDICTIONS)
         rescored = score_clv(enrich_customers(accounts, self.a), predictions, self.a)
         keys = changed.select("customer_id")
-        commit_once(self.table, "clv_stream", batch_id,
+        commit_once(self.table, commit_source(changed, "clv_stream"), batch_id,
                     lambda: merge_by_key(self.table.read(), keys, rescored, ["customer_id"]))
 
 

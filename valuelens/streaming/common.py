@@ -51,6 +51,14 @@ def merge_by_key(old: DataFrame | None, changed_keys: DataFrame, new_rows: DataF
     return old.join(changed_keys, list(keys), "left_anti").unionByName(new_rows)
 
 
+def commit_source(batch: DataFrame, name: str) -> str:
+    """``name`` with the id of the running query.
+
+    The id stays with the checkpoint folder.  A query with a new folder counts its batches from 0 again, and they
+    must not be taken for those of the query before it."""
+    return f"{name}/{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+
+
 def commit_once(table: VersionedTable, source: str, batch_id: int, build: Callable[[], DataFrame]) -> DataFrame:
     """Write ``build()`` as this batch's version unless the batch is already committed."""
     if table.has_batch(source, batch_id):

@@ -16,7 +16,8 @@ from valuelens.operators.profiling import campaign_counts, campaign_uptake_from_
 from valuelens.session import work_folder
 from valuelens.sources.tables import read_table
 from valuelens.sources.versioned import VersionedTable
-from valuelens.streaming.common import commit_once, merge_by_key, rejects_of, start, start_quarantine, table_stream
+from valuelens.streaming.common import (commit_once, commit_source, merge_by_key, rejects_of, start, start_quarantine,
+                                        table_stream)
 
 COUNT_COLUMNS = ("contacts", "subscribed", "outside_window")
 
@@ -27,15 +28,17 @@ def _signed_counts(rows: DataFrame, campaigns: DataFrame, sign: int) -> DataFram
 
 
 class ContactsSink:
-    """foreachBatch sink: merge changed contacts; optionally move campaign counts."""
+    """foreachBatch sink: merge changed contacts; with ``campaigns``, publish their uptake too."""
 
     def __init__(self, spark: SparkSession, root: str, campaigns: DataFrame | None = None):
         self.contacts = VersionedTable(spark, f"{root}/contacts")
         self.counts = VersionedTable(spark, f"{root}/campaign_counts")
+        self.uptake = VersionedTable(spark, f"{root}/campaign_uptake")
         self.campaigns = campaigns
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         changed = changed.checkpoint(eager=True)
+        source = commit_source(changed, "contacts_stream")
         keys = changed.select("contact_id")
         published = CONTACTS.publish(changed)
         old = self.contacts.read()
@@ -50,8 +53,9 @@ class ContactsSink:
                 if previous is not None:
                     delta = delta.unionByName(previous)
                 return delta.groupBy("campaign_id").agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS])
-            commit_once(self.counts, "contacts_stream", batch_id, counts)
-        commit_once(self.contacts, "contacts_stream", batch_id,
+            current = commit_once(self.counts, source, batch_id, counts)
+            commit_once(self.uptake, source, batch_id, lambda: campaign_uptake_table(self.campaigns, current))
+        commit_once(self.contacts, source, batch_id,
                     lambda: merge_by_key(old, keys, published, ["contact_id"]))
 
 
@@ -75,19 +79,20 @@ def stream_campaign_contacts(spark: SparkSession, tables_dir: str, root: str | N
     return VersionedTable(spark, f"{root}/contacts").read().select(*[F.col(f"`{c}`") for c in CONTACTS.columns])
 
 
-def campaign_uptake_table(spark: SparkSession, root: str, campaigns: DataFrame) -> DataFrame:
-    counts = VersionedTable(spark, f"{root}/campaign_counts").read()
-    if counts is None:
-        counts = spark.createDataFrame([], "campaign_id bigint, contacts bigint, subscribed bigint, "
-                                           "outside_window bigint")
+def campaign_uptake_table(campaigns: DataFrame, counts: DataFrame) -> DataFrame:
+    """Uptake of every campaign, those without contacts included."""
     full = campaign_uptake_from_counts(campaigns, counts)
     return full.select("campaign_id", "contacts", "subscribed", "uptake_rate", "outside_window")
 
 
 def stream_campaign_uptake(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Run the delivery stream with running campaign counts; return the per-campaign table."""
+    """Run the delivery stream with running campaign counts; return the per-campaign table, which every batch publishes."""
     root = root or work_folder(spark, tables_dir, "streams", "campaign_uptake")
     campaigns = read_table(spark, tables_dir, "campaigns")
     for q in run_contacts_stream(spark, tables_dir, root, "campaign_contacts.parquet", campaigns):
         q.awaitTermination()
-    return campaign_uptake_table(spark, root, campaigns)
+    published = VersionedTable(spark, f"{root}/campaign_uptake").read()
+    if published is not None:
+        return published
+    return campaign_uptake_table(campaigns, spark.createDataFrame(
+        [], "campaign_id bigint, contacts bigint, subscribed bigint, outside_window bigint"))

@@ -20,7 +20,7 @@ from valuelens.operators.offers import offer_columns, rank_by_opportunity, recom
 from valuelens.session import work_folder
 from valuelens.sources.schemas import schema_of
 from valuelens.sources.versioned import VersionedTable
-from valuelens.streaming.common import commit_once, merge_by_key, start, table_stream
+from valuelens.streaming.common import commit_once, commit_source, merge_by_key, start, table_stream
 
 OFFER_STREAM_COLUMNS = ("client_id", "next_best_offer", "nbo_expected_value", "opportunity_value", "opportunity_rank")
 
@@ -67,7 +67,7 @@ class OfferSink:
         self.catalog = catalog
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        src = "offers_stream"
+        src = commit_source(changed, "offers_stream")
         changed = changed.checkpoint(eager=True)
         codes = self.catalog.codes
         score_cols = [c for code in codes for c in (f"_hi_{code}", f"_lo_{code}")]
