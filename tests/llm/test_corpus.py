@@ -70,6 +70,19 @@ def test_repeated_lines_find_small_edits(spark):
     assert got == {1: 0, 2: 1, 3: 0}
 
 
+def test_repeated_lines_find_a_changed_word_in_lines_of_any_length(spark):
+    rng = random.Random(8)
+    texts = []
+    for k in range(120):
+        words = _words(rng, (10, 25, 50)[k % 3], 10_000)
+        edited = list(words)
+        edited[rng.randrange(len(words))] = "other"
+        texts += [(k, " ".join(words)), (1000 + k, " ".join(edited))]
+    got = {r.doc_id: r.lines_dropped for r in repeated_lines.drop_repeated_lines(_docs(spark, texts)).collect()}
+    assert not any(got[k] for k in range(120))
+    assert all(sum(got[1000 + k] for k in range(n, 120, 3)) >= 39 for n in range(3))
+
+
 def test_benchmark_items_are_found_despite_edits(spark, odd_texts):
     rng = random.Random(3)
     items = [(k, " ".join(_words(rng, 20 + k, 5000))) for k in range(30)]

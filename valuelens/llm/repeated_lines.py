@@ -1,77 +1,87 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are compared in lower case, without blanks at their ends.  Each line gets a 63-bit SimHash of its words; lines whose
-fingerprints differ in at most three bits agree on two of five blocks, so ten keys bring them together, and
-the pairs are confirmed by their edit distance.  One line of every connected group stays.
+Lines are compared in lower case, without blanks at their ends.  Equal lines are found by a hash.  For
+others, each line gets 32 minwise values of its runs of five bytes, which need no blanks between words and suffer little
+from a changed word.  Lines that agree on three of four values somewhere come together under a key, and the pairs are
+confirmed by their edit distance.  One line of every connected group stays.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuelens.llm.grouping import cut, group_similar
 
-_BITS, _LANE, _MOST_BITS = 63, 21, 3
-_BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 12), (51, 12))
-_ONES = (1 << _LANE) - 1
-
-
-def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, line_no, line_id, print, size) of every line with ``min_words`` different words.
-
-    Each word counts once, or a few common words would give all long lines one fingerprint.  One sum counts three
-    bits of the word hashes side by side, 21 bits of room for each.  A line of millions of
-    words overflows that; its fingerprint is then still the same for equal lines.
-    """
-    line = F.lower("line")
-    words = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .select("doc_id", "line_no", F.xxhash64(F.trim(line)).alias("line_id"), F.length(F.trim("line")).alias("size"),
-                     F.array_distinct(F.split(line, " ")).alias("words"))
-             .select("doc_id", "line_no", "line_id", "size", F.explode("words").alias("word")).where("word != ''").select("doc_id", "line_no", "line_id", "size", F.xxhash64("word").alias("h")))
-    spread = 1 | 1 << _LANE | 1 << 2 * _LANE
-    sums = (words.groupBy("doc_id", "line_no", "line_id", "size")
-            .agg(F.count("*").alias("n"),
-                 *(F.try_sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(spread))).alias(f"c{k}") for k in range(_LANE)))
-            .where(F.col("n") >= min_words))
-    bits = F.lit(0).cast("long")
-    for k in range(_LANE):
-        for lane in range(3):
-            count = F.shiftrightunsigned(f"c{k}", lane * _LANE).bitwiseAND(F.lit(_ONES))
-            bits = bits.bitwiseOR(F.when(2 * count > F.col("n"), F.lit(1 << (3 * k + lane))).otherwise(F.lit(0).cast("long")))
-    return sums.select("doc_id", "line_no", "line_id", bits.alias("print"), "size")
-
-
-def _keys(lines: DataFrame) -> DataFrame:
-    masks = [((1 << width) - 1) << start for start, width in _BLOCKS]
-    return lines.select("id", F.explode(F.array(*(
-        F.xxhash64(F.lit(a | b), F.col("print").bitwiseAND(F.lit(a | b))) for a, b in combinations(masks, 2)))).alias("key"))
+_RUN, _CHUNKS, _LANES, _LEAST_EQUAL = 5, 8, 4, 6
+_SKETCH = [f"s{k}" for k in range(_CHUNKS)]
+# The least hash after a XOR is the one nearest to the mask's complement.  Masks that differ in their first bits
+# so pick values independently of each other.
+_MASKS = [(k - 16 << 59) + int(r) for k, r in enumerate(np.random.default_rng(11).integers(0, 1 << 59, _CHUNKS * _LANES))]
+
+
+def _lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, line_no, line_id, line) of every line with ``min_words`` different words, as it is compared."""
+    line = F.trim(F.lower("line"))
+    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+            .where(F.size(F.array_distinct(F.array_remove(F.split(line, " "), ""))) >= min_words)
+            .select("doc_id", "line_no", F.xxhash64(line).alias("line_id"), line.alias("line")))
+
+
+def _kinds(lines: DataFrame) -> DataFrame:
+    """(id, doc_id, size, sketch) of every different line, with the smallest doc_id that has it."""
+    runs = (lines.select("line_id", "doc_id", F.length("line").alias("size"), F.col("line").cast("binary").alias("bytes"))
+            .select("*", F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length("bytes") - (_RUN - 1)))).alias("at"))
+            .select("line_id", "doc_id", "size", F.xxhash64(F.substring("bytes", F.col("at"), F.lit(_RUN))).alias("h")))
+    least = runs.groupBy(F.col("line_id").alias("id")).agg(
+        F.min("doc_id").alias("doc_id"), F.min("size").alias("size"),
+        *(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(_MASKS)))
+    packed = []
+    for c, name in enumerate(_SKETCH):
+        value = F.lit(0).cast("long")
+        for k in range(_LANES):
+            value = value.bitwiseOR(F.shiftleft(F.col(f"m{_LANES * c + k}").bitwiseAND(F.lit(0xFFFF)), 16 * k))
+        packed.append(value.alias(name))
+    return least.select("id", "doc_id", "size", *packed)
+
+
+def _keys(kinds: DataFrame) -> DataFrame:
+    """(id, key): one key for each three of the four values of a chunk."""
+    masks = [~(0xFFFF << 16 * k) for k in range(_LANES - 1)] + [(1 << 48) - 1]
+    return kinds.select("id", F.explode(F.array(*(
+        F.xxhash64(F.lit(_LANES * c + k), F.col(s).bitwiseAND(F.lit(m).cast("long")))
+        for c, s in enumerate(_SKETCH) for k, m in enumerate(masks)))).alias("key"))
+
+
+def _differing(x: str, y: str) -> Column:
+    """How many of the 32 values of two sketches differ."""
+    lanes, carry = F.lit(0x0000FFFF0000FFFF), F.lit(0x0001000000010000)
+    total = F.lit(0)
+    for s in _SKETCH:
+        odd = F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))
+        for half in (odd, F.shiftrightunsigned(odd, 16)):
+            total = total + F.bit_count((half.bitwiseAND(lanes) + lanes).bitwiseAND(carry))
+    return total
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``lines_dropped``.
 
-    Lines repeat if, in lower case and trimmed, they are within an edit distance of ``100 - percent`` % of the longer one, and their fingerprints within three bits (equal lines always are).  Of a
-    connected group the line in the document with the smallest doc_id stays, there at its first place.  Lines of
-    fewer than ``min_words`` different words, such as headings, are left alone.  Rows of one doc_id count as one document.  A
-    null text stays null, and a text that loses every line becomes empty.  Other columns pass through; a
-    ``lines_dropped`` that ``docs`` already has is replaced.
+    Lines repeat if, in lower case and trimmed, they are within an edit distance of ``100 - percent`` % of the longer one.
+    Equal lines are always found, others if enough of their runs of five bytes agree.  Of a connected group the line in
+    the document with the smallest doc_id stays, there at its first place.  Lines of fewer than
+    ``min_words`` different words, such as headings, are left alone.  Rows of one doc_id count as one document.  A null text stays null, and a text that loses every line becomes empty.  Other columns
+    pass through; a ``lines_dropped`` that ``docs`` already has is replaced.
     """
     docs = docs.drop("lines_dropped")
-    lines = cut(_fingerprints(docs.select("doc_id", "text").where("text is not null"), min_words))
-    once = lines.groupBy("line_id", "doc_id").agg(F.min("line_no").alias("line_no"), F.min("print").alias("print"),
-                                                 F.min("size").alias("size"))
-    kinds = cut(once.groupBy("line_id").agg(F.min("doc_id").alias("doc_id"), F.min("print").alias("print"),
-                                            F.min("size").alias("size")).withColumnRenamed("line_id", "id"))
-
-    def distance(x: str, y: str) -> Column:
-        return F.bit_count(F.col(f"{x}.print").bitwiseXOR(F.col(f"{y}.print")))
+    read = _lines(docs.select("doc_id", "text"), min_words)
+    lines = cut(read.drop("line"))
+    kinds = cut(_kinds(read))
 
     def near(x: str, y: str) -> Column:
         sizes = F.col(f"{x}.size"), F.col(f"{y}.size")
-        return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (distance(x, y) <= _MOST_BITS)
+        return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (_differing(x, y) <= _CHUNKS * _LANES - _LEAST_EQUAL)
 
     def confirm(pairs: DataFrame) -> DataFrame:
         pairs = cut(pairs)
@@ -95,7 +105,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80)
                 # Most pairs are much closer than they need be, which a narrow search tells at less cost.
                 .where("levenshtein(p, q, most div 8) >= 0 or levenshtein(p, q, most) >= 0").select("a", "b"))
 
-    groups = group_similar(kinds.select("id", "print", "size"), _keys(kinds), distance, near, confirm)
+    groups = group_similar(kinds.drop("doc_id"), _keys(kinds), _differing, near, confirm)
     placed = groups.join(kinds.select("id", "doc_id"), "id")
     kept = placed.groupBy("component").agg(F.min_by("id", F.struct("doc_id", "id")).alias("id"))
     losers = groups.join(kept.select("id"), "id", "left_anti").select("id")
