@@ -55,9 +55,16 @@ def test_repeated_lines_keep_one_of_each_group(spark, odd_texts):
     texts = [*odd_texts, (20, f"{line}\nshort one"), (21, f"own words of this text here now\n{line}\nshort one\n{line.upper()}"), (22, line)]
     got = {r.doc_id: (r.text, r.lines_dropped) for r in repeated_lines.drop_repeated_lines(_docs(spark, texts)).collect()}
     assert got[20] == (texts[-3][1], 0)
-    assert got[21] == ("own words of this text here now\nshort one", 2)
+    assert got[21] == ("own words of this text here now", 3)
     assert got[22] == ("", 1)
-    assert {i: got[i] for i, _ in odd_texts} == {i: (t, 0) for i, t in odd_texts}
+    assert {i: got[i] for i, _ in odd_texts} == {i: (t, 0) for i, t in odd_texts} | {5: ("", 1)}
+
+
+def test_repeated_lines_may_be_short_or_without_blanks(spark):
+    unspaced = "".join(chr(0x4E00 + k * 37 % 5000) for k in range(60))
+    texts = [(1, f"Home\n\nall rights reserved.\n{unspaced}"), (2, f"home\n\nAll rights reserved.\n{unspaced[:30]}x{unspaced[31:]}\nown")]
+    got = {r.doc_id: (r.text, r.lines_dropped) for r in repeated_lines.drop_repeated_lines(_docs(spark, texts)).collect()}
+    assert got == {1: (texts[0][1], 0), 2: ("\nown", 3)}
 
 
 def test_repeated_lines_find_small_edits(spark):

@@ -1,6 +1,6 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are compared in lower case, without blanks at their ends.  Equal lines are found by a hash.  For
+Lines are compared in lower case, without blanks at their ends.  Equal lines of any length are found by a hash.  For
 others, each line gets 32 minwise values of its runs of five bytes, which need no blanks between words and suffer little
 from a changed word.  Lines that agree on three of four values somewhere come together under a key, and the pairs are
 confirmed by their edit distance.  One line of every connected group stays.
@@ -21,11 +21,10 @@ _SKETCH = [f"s{k}" for k in range(_CHUNKS)]
 _MASKS = [(k - 16 << 59) + int(r) for k, r in enumerate(np.random.default_rng(11).integers(0, 1 << 59, _CHUNKS * _LANES))]
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, line_no, line_id, line) of every line with ``min_words`` different words, as it is compared."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, line_no, line_id, line) of every line that is not blank, as it is compared."""
     line = F.trim(F.lower("line"))
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.size(F.array_distinct(F.array_remove(F.split(line, " "), ""))) >= min_words)
+    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(r"\S"))
             .select("doc_id", "line_no", F.xxhash64(line).alias("line_id"), line.alias("line")))
 
 
@@ -65,17 +64,17 @@ def _differing(x: str, y: str) -> Column:
     return total
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``lines_dropped``.
 
     Lines repeat if, in lower case and trimmed, they are within an edit distance of ``100 - percent`` % of the longer one.
     Equal lines are always found, others if enough of their runs of five bytes agree.  Of a connected group the line in
-    the document with the smallest doc_id stays, there at its first place.  Lines of fewer than
-    ``min_words`` different words, such as headings, are left alone.  Rows of one doc_id count as one document.  A null text stays null, and a text that loses every line becomes empty.  Other columns
+    the document with the smallest doc_id stays, there at its first place.  Only blank lines are left alone.  Rows of one
+    doc_id count as one document.  A null text stays null, and a text that loses every line becomes empty.  Other columns
     pass through; a ``lines_dropped`` that ``docs`` already has is replaced.
     """
     docs = docs.drop("lines_dropped")
-    read = _lines(docs.select("doc_id", "text"), min_words)
+    read = _lines(docs.select("doc_id", "text"))
     lines = cut(read.drop("line"))
     kinds = cut(_kinds(read))
 
