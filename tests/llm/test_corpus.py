@@ -124,6 +124,12 @@ def test_languages(spark, odd_texts):
     assert all(0 <= s <= 1 for _, s in got.values())
 
 
+def test_copies_take_one_place_in_the_language_sample(spark):
+    texts = [*((k, "gleich " * 5) for k in range(50)), *((100 + k, f"wort{chr(97 + k)} ") for k in range(9))]
+    docs = _docs(spark, texts, langs={k: "de" for k, _ in texts})
+    assert sorted(language.sample_texts(docs, 10, 4000)) == sorted(("de", t) for t in {t for _, t in texts})
+
+
 def test_forward_sums_all_segmentations():
     pieces = [b"a", b"b", b"ab", b"ba", b"aba"]
     p = np.array([[0.3], [0.2], [0.25], [0.15], [0.1]])
@@ -196,6 +202,11 @@ def test_quality_tells_prose_from_junk(spark, odd_texts):
     assert got[1].score == got[2].score == 0
 
 
+def test_copies_take_one_place_in_the_quality_sample(spark):
+    texts = spark.createDataFrame([("same text",)] * 50 + [(f"text {k}",) for k in range(9)] + [(None,), ("",)], "text string")
+    assert sorted(r.text for r in quality.different_texts(texts, 10).collect()) == sorted(["same text", *(f"text {k}" for k in range(9))])
+
+
 def test_page_text_leaves_furniture_out(spark):
     page = ("<html><head><title>t</title></head><body><nav><a href=x>menu words</a></nav><article><h1>Head &amp; line {0}</h1><p>Some  text of {0}"
             " page, long enough to be a text.<p>More\n<b>text</b> here.</article><div class='ad'>buy this now</div><footer>foot</footer></body></html>")

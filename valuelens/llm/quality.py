@@ -70,12 +70,19 @@ def trust_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> n
     return good
 
 
+def different_texts(texts: DataFrame, most: int) -> DataFrame:
+    """(h, text) of the ``most`` different non-empty texts with the smallest hashes ``h``, however often each occurs."""
+    known = texts.where("text != ''").select(F.xxhash64("text").alias("h"), "text")
+    chosen = known.select("h").distinct().orderBy("h").limit(most)
+    return known.join(F.broadcast(chosen), "h").dropDuplicates(["h"])
+
+
 def score_quality(docs: DataFrame, sample_texts: int = 4000) -> DataFrame:
     """(doc_id, votes, agreed, score, kept) of every row of ``docs`` (doc_id, text), read whole.
 
     ``votes`` holds what each rule says as digits (0 bad, 1 unsure, 2 good), ``agreed`` the probability of a good text
     given the votes, estimated over all rows, and ``score`` the linear scorer's.  ``kept`` is a score of 0.5 or more.
-    The scorer is fitted on the first 5,000 characters of the ``sample_texts`` texts with the smallest hashes.  Null and empty texts score 0.
+    The scorer is fitted on the first 5,000 characters of the ``sample_texts`` different texts with the smallest hashes.  Null and empty texts score 0.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
@@ -87,8 +94,7 @@ def score_quality(docs: DataFrame, sample_texts: int = 4000) -> DataFrame:
     seen = texts.select("text").mapInArrow(cast, "votes string").groupBy("votes").count().orderBy("votes").collect()
     patterns = np.array([[int(c) for c in r["votes"]] for r in seen], int).reshape(-1, 6)
     agreed = dict(zip((r["votes"] for r in seen), trust_votes(patterns, np.array([r["count"] for r in seen], float)).tolist()))
-    sample = [r.text for r in texts.where("text != ''").select(F.substring("text", 1, 5000).alias("text"), F.xxhash64("text").alias("h"))
-              .orderBy("h").limit(sample_texts).select("text").collect()]
+    sample = [r.text for r in different_texts(texts, sample_texts).select(F.substring("text", 1, 5000).alias("text")).collect()]
     weights = _fit(pa.array(sample, pa.string()), agreed)
 
     def run(batches):
