@@ -217,6 +217,17 @@ def test_page_text_leaves_furniture_out(spark):
     assert (got[90].text, got[91].text, got[90].n_chars) == ("", "", 0) and len(got) == 34
 
 
+@pytest.mark.parametrize("html", [
+    "<html><head><title>t</title><meta name=a><body><p>All words</p></body></html>",
+    "<html><head><title>t</title><script>x</script><div><p>All words</p></div>",
+    "<head><style>x</style>All words",
+    "<head><title>t</title></head><body><div><button>Buy</div><p>All words</p>",
+    "<body><div><select><option>One</div><div><object>none</div><p>All words</p>",
+    "<body><p><button><div>Buy</div></button>All words</p>"])
+def test_unclosed_silent_elements_end_with_their_parent(html):
+    assert [text for _, text in pages.read_page(html)[2]] == ["All words"]
+
+
 def test_kept_nodes_lie_in_kept_nodes():
     parents = np.array([0, 0, 1, 1, 0, 4])
     assert pages.kept_nodes(parents, np.array([0, -1.0, 3, -2, -5, 4])).tolist() == [True, True, True, False, False, False]

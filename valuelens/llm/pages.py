@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _SILENT = set("script style head title noscript template svg iframe object select textarea button".split())
+_IN_HEAD = set("base head html link meta noscript script style template title".split())
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _FURNITURE_TAGS = set("nav footer aside form menu dialog fieldset".split())
 _CONTENT_TAGS = set("article main".split())
@@ -32,13 +33,18 @@ _CLOSES_P = set("address article aside blockquote details div dl fieldset figure
 
 
 class _Page(HTMLParser):
-    """Block elements of a page with their numbers, and its runs of text with the node of each."""
+    """Block elements of a page with their numbers, and its runs of text with the node of each.
+
+    ``silent`` holds the open elements whose text is not shown, with the number of blocks open around each.  Such an
+    element ends with its parent if its own end tag is missing, and a head with the first thing that cannot be in one.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.marks = ["#page"], [0], [(0, 0, 0, 0)]
         self.open, self.blocks, self.parts = [(0, "#page")], [], []
-        self.silent = self.links = 0
+        self.silent: list[tuple[str, int]] = []
+        self.links = 0
         self.linked: dict[int, int] = {}
 
     def _flush(self):
@@ -47,9 +53,17 @@ class _Page(HTMLParser):
         if text:
             self.blocks.append((self.open[-1][0], text))
 
+    def _end_head(self):
+        if self.silent and self.silent[-1][0] == "head":
+            self.silent.pop()
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" and self.silent and self.silent[0][0] == "head":
+            self.silent = []
+        elif tag not in _IN_HEAD:
+            self._end_head()
         if tag in _SILENT:
-            self.silent += tag not in _VOID
+            self.silent.append((tag, len(self.open)))
             return
         if tag in _INLINE:
             self.links += tag == "a"
@@ -57,10 +71,12 @@ class _Page(HTMLParser):
                 self.parts.append(" ")
             return
         self._flush()
-        if tag in _CLOSES_P and self.open[-1][1] == "p":
-            self.open.pop()
-        if tag == "li" and self.open[-1][1] == "li":
-            self.open.pop()
+        # What lies in a button or the like does not end the paragraph or list item around it.
+        if not self.silent or self.silent[-1][1] < len(self.open):
+            if tag in _CLOSES_P and self.open[-1][1] == "p":
+                self.open.pop()
+            if tag == "li" and self.open[-1][1] == "li":
+                self.open.pop()
         if tag in _VOID:
             return
         words = set(_WORDS.findall(re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))).lower()))
@@ -72,15 +88,21 @@ class _Page(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag in _SILENT:
-            self.silent = max(0, self.silent - 1)
+            if any(t == tag for t, _ in self.silent):
+                while self.silent.pop()[0] != tag:
+                    pass
         elif tag in _INLINE:
             self.links = max(0, self.links - (tag == "a"))
         elif any(t == tag for _, t in self.open[1:]):
             self._flush()
             while self.open.pop()[1] != tag:
                 pass
+            while self.silent and self.silent[-1][1] > len(self.open):
+                self.silent.pop()
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head()
         if not self.silent:
             self.parts.append(data)
             if self.links:
