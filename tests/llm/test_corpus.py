@@ -250,6 +250,19 @@ def test_nearest_vectors_match_brute_force(spark):
     assert hits >= 0.98 * 400
 
 
+@pytest.mark.parametrize("n", [1000, 4000])
+def test_neighbour_graph_holds_its_recall_as_the_table_grows(spark, n):
+    rng = np.random.default_rng(3)
+    v = rng.standard_normal((n, 32))
+    v[:n // 3] = 3 * v[0] + 0.3 * v[:n // 3]
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "id long, vector array<double>")
+    near = {r.id: set(r.near) for r in neighbours.neighbour_graph(table, together=60, orders=6).collect()}
+    scores = v @ v.T
+    np.fill_diagonal(scores, -np.inf)
+    found = np.array([len(near[i] & set(np.argsort(-scores[i])[:20].tolist())) / 20 for i in range(n)])
+    assert found[:n // 3].mean() > 0.8 and found[n // 3:].mean() > 0.8, (found[:n // 3].mean(), found[n // 3:].mean())
+
+
 def test_empty_tables(spark):
     none = _docs(spark, [])
     assert near_duplicates.near_duplicates(none).count() == 0

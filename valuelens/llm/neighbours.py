@@ -68,36 +68,68 @@ def _closer(groups: DataFrame, graph: DataFrame | None, neighbours: int) -> Data
                .mapInArrow(_merged(neighbours), "id long, near array<long>, scores array<float>"))
 
 
-def neighbour_graph(vectors: DataFrame, neighbours: int = 30, rounds: int = 2, orders: int = 20, together: int = 1000) -> DataFrame:
+def _placed(cuts: list[tuple[np.ndarray, np.ndarray]], orders: int):
+    """For (id, v): the cell of each vector in every order after ``cuts``, and its place along the next direction.
+
+    A cell that was cut is known by its number times ``orders`` plus the order; cell c is cut into 2 c and 2 c + 1.
+    """
+    def run(batches):
+        for batch in batches:
+            v = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.float16).reshape(batch.num_rows, -1).astype(np.float64)
+            # Vectors that are equal in half precision are told apart by their ids.
+            ids = np.array(batch.column(0), np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            shift = (1e-6 * np.linalg.norm(v, axis=1) * (ids >> np.uint64(11)) / 2.0 ** 53)[:, None]
+            cells = np.ones((len(v), orders), np.int64)
+            for level in range(len(cuts) + 1):
+                at = v @ np.random.default_rng([5, level]).standard_normal((v.shape[1], orders)) + shift
+                if level < len(cuts):
+                    known, middle = cuts[level]
+                    names = cells * orders + np.arange(orders)
+                    k = np.minimum(np.searchsorted(known, names), len(known) - 1)
+                    cells = np.where(known[k] == names, 2 * cells + (at > middle[k]), cells)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(cells), pa.list_(pa.int64())), pa.array(list(at), pa.list_(pa.float64()))],
+                                             names=["id", "v", "cells", "at"])
+    return run
+
+
+def _cells(halves: DataFrame, orders: int, together: int) -> DataFrame:
+    """(group, id, v): ``orders`` times all vectors, in cells of at most ``together``.
+
+    Larger cells are cut at their middle along a new random direction until none is left, so a dense cluster is cut by
+    nearness too.
+    """
+    cuts: list[tuple[np.ndarray, np.ndarray]] = []
+    while True:
+        placed = halves.mapInArrow(_placed(cuts, orders), "id long, v binary, cells array<long>, at array<double>")
+        large = (placed.select(F.posexplode(F.arrays_zip("cells", "at")).alias("o", "x"))
+                 .groupBy((F.col("x.cells") * orders + F.col("o")).alias("name"))
+                 .agg(F.count("*").alias("n"), F.percentile_approx("x.at", 0.5).alias("middle")).where(F.col("n") > together)
+                 .orderBy("name").collect())
+        if not large:
+            return placed.select("id", "v", F.posexplode("cells").alias("o", "cell")).select(F.struct("o", "cell").alias("group"), "id", "v")
+        cuts.append((np.array([r["name"] for r in large], np.int64), np.array([r["middle"] for r in large])))
+
+
+def neighbour_graph(vectors: DataFrame, neighbours: int = 30, settled: float = 0.01, orders: int = 20, together: int = 1000) -> DataFrame:
     """(id, near, scores): about the ``neighbours`` nearest of each of ``vectors`` (id, vector), all different.
 
-    The first graph comes from ``orders`` random directions: vectors are dealt into groups by the signs of their
-    products with a few of them, and a group of more than ``together`` is split at random.
+    The first graph compares the vectors of each cell of ``orders`` random partitions.  Rounds of NN-descent follow
+    until one changes no more than a share of ``settled`` of all neighbours.
     """
     halves = cut(vectors.select("id", "vector").mapInArrow(_half, "id long, v binary"))
-    n = halves.count()
-    bits = max(0, int(np.ceil(np.log2(max(1, n / together)))))
-
-    def dealt(batches):
-        for batch in batches:
-            v = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.float16).reshape(batch.num_rows, -1).astype(np.float32)
-            rng = np.random.default_rng(5)
-            signs = np.stack([((v @ rng.standard_normal((v.shape[1], bits + 1)) > 0)[:, :bits] @ (1 << np.arange(bits))) for _ in range(orders)], axis=1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(signs.astype(np.int64)), pa.list_(pa.int64()))], names=["id", "v", "signs"])
-
-    cells = halves.mapInArrow(dealt, "id long, v binary, signs array<long>").select("id", "v", F.posexplode("signs").alias("o", "cell"))
-    sizes = cells.groupBy("o", "cell").agg(F.ceil(F.count("*") / together).alias("parts"))
-    groups = (cells.join(sizes, ["o", "cell"])
-              .select(F.struct("o", "cell", F.pmod(F.xxhash64("id", "o"), F.col("parts")).alias("part")).alias("group"), "id", "v"))
-    graph = _closer(groups, None, neighbours)
-    for turn in range(rounds):
+    graph = _closer(_cells(halves, orders, together), None, neighbours)
+    turn, changed = 0, 1.0
+    while changed > settled:
         links = graph.select(F.col("id").alias("group"), F.explode(F.slice("near", 1, neighbours * 2 // 3)).alias("id"))
         # A vector that is near to very many passes on a random few of them each round.
         back = (links.select(F.col("id").alias("group"), F.col("group").alias("id"))
                 .withColumn("k", F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("id", F.lit(turn)))))
                 .where(F.col("k") <= neighbours // 2).drop("k"))
         own = graph.select(F.col("id").alias("group"), "id")
+        before = graph.select("id", F.col("near").alias("before"))
         graph = _closer(links.unionByName(back).unionByName(own).distinct().join(halves, "id"), graph, neighbours)
+        changed = graph.join(before, "id").agg(F.try_divide(F.sum(F.size(F.array_except("near", "before"))), F.sum(F.size("near")))).first()[0] or 0.0
+        turn += 1
     return graph
 
 
@@ -118,13 +150,13 @@ def _scored(asked: np.ndarray, keep: int):
     return run
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, steps: int = 4, width: int = 60, block: int = 20_000) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, width: int = 60, block: int = 20_000) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` rows of ``vectors`` found nearest to each of ``queries``.
 
     ``vectors`` has vec_id and embedding; ``queries`` has the vec_id of rows of it, which are never their own result.
     Nearness is the inner product in double precision, ties to the smaller vec_id.  A search starts at the query's own
-    node and goes on ``steps`` times to the neighbours of the ``width`` best not visited yet.  About ``block`` queries
-    search at once, their vectors sent to every task.
+    node and goes on to the neighbours of the ``width`` best nodes found until it has visited all of these.  About
+    ``block`` queries search at once, their vectors sent to every task.
 
     Null, empty and zero vectors and those with null or non-finite numbers take no part.  Equal vectors are one node of
     the graph, with as many of its smallest ids as a result can need.
@@ -141,12 +173,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, steps: int = 4,
     blocks = max(1, -(-asked.count() // block))
     found = None
     for b in range(blocks):
-        part = _search(asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == b), nodes, graph, k, steps, width)
+        part = _search(asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == b), nodes, graph, k, width)
         found = part if found is None else found.unionByName(part)
     return found
 
 
-def _search(asked: DataFrame, nodes: DataFrame, graph: DataFrame, k: int, steps: int, width: int) -> DataFrame:
+def _search(asked: DataFrame, nodes: DataFrame, graph: DataFrame, k: int, width: int) -> DataFrame:
     """``nearest`` for one block of queries (query_id, id, vector), with ``id`` the node of the query."""
     spark, keep = asked.sparkSession, k + 1 + width
     rows = asked.orderBy("query_id").collect()
@@ -159,8 +191,10 @@ def _search(asked: DataFrame, nodes: DataFrame, graph: DataFrame, k: int, steps:
                 .mapInArrow(score, "query long, id long, score double"))
 
     pool = cut(reached(names).withColumn("visited", F.lit(False)))
-    for _ in range(steps):
-        go = pool.where("not visited").withColumn("r", F.row_number().over(best)).where(F.col("r") <= width)
+    while True:
+        go = pool.withColumn("r", F.row_number().over(best)).where((F.col("r") <= width) & ~F.col("visited"))
+        if go.isEmpty():
+            break
         new = reached(go.join(graph, "id").select("query", F.explode("near").alias("id")))
         pool = cut(pool.join(go.select("query", "id", F.lit(True).alias("now")), ["query", "id"], "left")
                    .select("query", "id", "score", (F.col("visited") | F.col("now").isNotNull()).alias("visited"))
