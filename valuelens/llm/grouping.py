@@ -87,3 +87,15 @@ def _open(held: DataFrame, groups: DataFrame) -> DataFrame:
     mixed = (placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo < hi").select("key"))
     return cut(placed.join(mixed, "key"))
+
+
+def join_counted(rows: DataFrame, table: DataFrame, key: str, size: str, most: int = 50_000) -> DataFrame:
+    """``rows`` joined to ``table``, which has one row per ``key`` and in ``size`` how many of ``rows`` have it.
+
+    Keys with more than one in ``most`` of all rows, of which there are fewer than ``most``, are sent to every task, so no
+    frequent key gathers its rows in one; the others are shuffled.  Rows whose key is not in ``table`` drop out.
+    """
+    total = table.agg(F.sum(size)).first()[0] or 0
+    often = F.broadcast(table.where(F.col(size) * most > total))
+    rest = rows.join(often.select(key), key, "left_anti").join(table.where(F.col(size) * most <= total), key)
+    return rows.join(often, key).unionByName(rest)

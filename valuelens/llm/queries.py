@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.llm import decontamination, language, mixing, near_duplicates, neighbours, pages, quality, repeated_lines, token_counts, toxicity
+from valuelens.llm import (alignment, decontamination, language, licenses, mixing, near_duplicates, neighbours, pages, quality, repeated_lines, search,
+                           token_counts, toxicity)
 from valuelens.sources.tables import table_path
 
 
@@ -77,3 +78,18 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     table = _read(spark, tables_dir, "pages")
     return pages.extract_text(table, pages.train_extraction(table))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents nearest in words to each benchmark item."""
+    return search.rank_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names."""
+    return licenses.scan_licenses(_read(spark, tables_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two vocabularies cut every document."""
+    return alignment.align_tokens(_read(spark, tables_dir, "documents"))
