@@ -75,7 +75,7 @@ def test_groups_and_links_of_a_small_case():
     n, groups, links = Aligner(a, b)(b" abcdd", [0, 1, 2, 2], [0, 1, 2, 2])
     assert (n, groups) == (3, b"0,1|0,1;2|2;2|2")
     assert [divmod(int(x), 1 << 32) for x in links] == [(0, 0), (0, 1), (1, 1), (2, 2), (2, 2)]
-    assert Aligner(a, b)(b" abcd", [0, 1], [0, 1, 2]) is None
+    assert Aligner(a, b)(b" abcd", [0, 1, 2], [0, 1]) is None
 
 
 def test_very_long_texts_and_empty_tables(spark):

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from valuelens.llm import (decontamination, language, mixing, near_duplicates, neighbours, pages, quality, repeated_lines,
-                           token_counts, toxicity)
+                           token_counts, tokens, toxicity)
 
 DOCS = "doc_id long, text string, lang string, source string, kept boolean, id long, component long"
 
@@ -173,6 +173,21 @@ def test_tokens_of_lines_sum_to_the_text(spark, odd_texts):
     assert token_counts.attribute(np.array([2, 5, 6]), np.array([3, 6]), "end").tolist() == [1, 2]
 
 
+def test_tokens_of_very_long_runs(spark):
+    texts = [(1, " " * 1_000_000), (2, "a" + " \n" * 500_000 + "b"), (3, "é" * 300_000), (4, None)]
+    got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(_docs(spark, texts)).collect()}
+    assert got[1] == 1_000_000 and got[2] > 500_000 and got[3] > 0 and got[4] == 0
+
+
+def test_long_runs_of_blanks_are_cut_like_short_ones():
+    ranks = {bytes([k]): k for k in range(256)} | {b"  ": 256, b"    ": 257, b" b": 258, b"\n\n": 259}
+    encode = tokens.ByteEncoder(ranks)
+    for blank in (" ", "\n", " \n", "\u2003"):
+        for text in ("a{}b", "{}b", "a{}", "{}", "{}a{}b", "x 1{}!{}"):
+            text = text.replace("{}", blank * 12_000)
+            assert encode(text) == encode.split.encode_ordinary(text)
+
+
 def test_toxicity_on_held_out_texts(spark, odd_texts):
     rng = random.Random(5)
     insults = ["grobbelwutz", "schnarfling", "plonkhead"]

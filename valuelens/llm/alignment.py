@@ -8,8 +8,8 @@ document that has the text.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -17,26 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuelens.llm.grouping import cut, join_counted
+from valuelens.llm.tokens import ByteEncoder, read_vocabulary
 
 _MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 
 
-def _byte_level(vocabulary: str) -> list[bytes]:
-    """The bytes of each token of a byte-level vocabulary in JSON.
-
-    Its token strings show a byte that Latin-1 can print as that character, and the others, in order, from U+0100 on.
-    """
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = sorted(set(range(256)) - set(shown))
-    byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
-    ids = json.loads(vocabulary)["model"]["vocab"]
-    tokens = [b""] * (max(ids.values()) + 1)
-    for token, k in ids.items():
-        # Special tokens are no text and never come out of an encoding.
-        tokens[k] = bytes(byte[c] for c in token) if all(c in byte for c in token) else b""
-    return tokens
-
-
 def _pieces(model) -> list[bytes]:
     """The bytes of each piece of a sentence-piece model."""
     return [bytes([int(model.id_to_piece(k)[1:-1], 16)]) if model.is_byte(k) else model.id_to_piece(k).replace("▁", " ").encode()
@@ -44,44 +29,54 @@ def _pieces(model) -> list[bytes]:
 
 
 class Aligner:
-    """Aligns the ids that two vocabularies, given as the bytes of each token, have for one text."""
+    """Aligns the ids that two vocabularies, given as the bytes of each token, have for one text.
+
+    Those of the first always spell the text; the second may have changed it.
+    """
 
     def __init__(self, a: list[bytes], b: list[bytes]):
-        self.tokens = a, b
+        self.spelled = np.array(b, object)
+        self.size = len(a)
         self.sizes = [np.array([len(t) for t in tokens]) for tokens in (a, b)]
-        self.shown = np.array([f"{k}{end}".encode() for tokens, ends in ((a, ",|"), (b, ",;")) for end in ends for k in range(len(tokens))], object)
-        self.starts = 0, 2 * len(a)
+        # Each id as text with what may follow it, in rows of equal width filled up with zeros.
+        shown = np.array([f"{k}{end}" for tokens, ends in ((a, ",|"), (b, ",;")) for end in ends for k in range(len(tokens))], "S")
+        self.shown = shown.view(np.uint8).reshape(len(shown), -1)
 
     def __call__(self, data: bytes, *ids: list[int]):
         """(groups, groups as text, links): tokens are grouped between the places where tokens of both end, and links has
-        (a << 32) + b for every two tokens that share a byte.  None if the tokens do not spell ``data``."""
-        if any(b"".join(map(tokens.__getitem__, x)) != data for tokens, x in zip(self.tokens, ids)):
+        (a << 32) + b for every two tokens that share a byte.  None if the second ids do not spell ``data``."""
+        a, b = (np.frombuffer(array("q", x), np.int64) for x in ids)
+        if b"".join(self.spelled[b].tolist()) != data:
             return None
-        a, b = (np.array(x, np.int64) for x in ids)
-        ends = [size[x].cumsum() for size, x in zip(self.sizes, (a, b))]
-        edges = np.union1d(*ends)
-        links = (a[np.searchsorted(ends[0], edges)] << 32) + b[np.searchsorted(ends[1], edges)]
-        common = np.intersect1d(*ends, assume_unique=True)
-        groups = [np.searchsorted(common, e) for e in ends]
-        shown = [start + x + (common[g] == e) * len(size) for start, x, g, e, size in zip(self.starts, (a, b), groups, ends, self.sizes)]
-        order = np.argsort(np.concatenate([2 * groups[0], 2 * groups[1] + 1]), kind="stable")
-        return len(common), b"".join(self.shown[np.concatenate(shown)[order]].tolist())[:-1], links
-
-
-def _aligned(vocabulary: str, model: bytes):
+        ends = np.zeros(len(data) + 1, np.uint8)
+        for bit, size, x in zip((1, 2), self.sizes, (a, b)):
+            ends[size[x].cumsum()] |= bit
+        ends = ends[ends > 0]
+        of_a, of_b, both = (ends & 1) > 0, ends > 1, ends == 3
+        # Tokens that end before each place where one ends, and of these the ones up to the end of its group.
+        done_a, done_b = of_a.cumsum() - of_a, of_b.cumsum() - of_b
+        links = (a[done_a] << 32) + b[done_b]
+        groups = both.cumsum() - both
+        last = np.flatnonzero(both)
+        text = np.empty((len(a) + len(b), self.shown.shape[1]), np.uint8)
+        text[np.arange(len(a)) + np.concatenate([[0], done_b[last] + 1])[groups[of_a]]] = self.shown[a + both[of_a] * self.size]
+        text[np.arange(len(b)) + (done_a[last] + 1)[groups[of_b]]] = self.shown[2 * self.size + b + both[of_b] * len(self.spelled)]
+        return len(last), text[text > 0].tobytes()[:-1], links
+
+
+def _aligned(ranks: dict[bytes, int], model: bytes):
     def run(batches):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        first, second = Tokenizer.from_str(vocabulary), SentencePieceProcessor(model_proto=model)
-        first.encode_special_tokens = True
-        align = Aligner(_byte_level(vocabulary), _pieces(second))
+        first, second = ByteEncoder(ranks), SentencePieceProcessor(model_proto=model)
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, k in ranks.items():
+            tokens[k] = token
+        align = Aligner(tokens, _pieces(second))
         for batch in batches:
             measures, digests, pairs, times = [], [], [], []
             for value in batch.column(2):
                 text = value.as_py()
-                # One text at a time, as encodings take many times the memory of their texts.
-                a = first.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids
-                b = second.encode(text, num_threads=1)
+                a, b = first(f" {text}"), second.encode(text, num_threads=1)
                 found = align(f" {text}".encode(), a, b)
                 if found is None:
                     found, a, b = (0, b"", np.zeros(0, np.int64)), [], []
@@ -114,13 +109,13 @@ def align_tokens(docs: DataFrame, vocabulary: str | None = None, model: str | No
     """
     folder = os.environ.get("TOKENIZER_DIR", "")
     with open(vocabulary or os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
-        vocabulary = file.read()
+        ranks = read_vocabulary(file.read())
     with open(model or os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     key = F.unhex(F.sha2("text", 256)).alias("text_key")
     texts = docs.where("text != ''").groupBy("text").agg(F.count("*").alias("copies")).select(key, "copies", "text")
-    aligned = cut(texts.mapInArrow(_aligned(vocabulary, model), "text_key binary, copies long, " + ", ".join(f"{m} long" for m in _MEASURES)
+    aligned = cut(texts.mapInArrow(_aligned(ranks, model), "text_key binary, copies long, " + ", ".join(f"{m} long" for m in _MEASURES)
                                    + ", groups_sha256 string, pairs array<long>, times array<int>")
                   .withColumn("id", F.monotonically_increasing_id()))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import base64
 import os
 
 import numpy as np
@@ -10,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# How the public byte-level vocabularies split a text before merging bytes.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from valuelens.llm.tokens import ByteEncoder, read_ranks
 
 
 def attribute(token_ends: np.ndarray, section_ends: np.ndarray, rule: str = "start") -> np.ndarray:
@@ -32,12 +30,10 @@ def count_tokens(docs: DataFrame, path: str | None = None, rule: str = "start")
     the end of a line; see ``attribute``.  Strings of special tokens count as ordinary text.
     """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        lines = file.read()
+        ranks = read_ranks(file.read())
 
     def run(batches):
-        import tiktoken
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        encode = ByteEncoder(ranks)
         sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, k in ranks.items():
             sizes[k] = len(token)
@@ -49,7 +45,7 @@ def count_tokens(docs: DataFrame, path: str | None = None, rule: str = "start")
                 ends = np.flatnonzero(data == 10) + 1
                 if len(data) and (not len(ends) or ends[-1] < len(data)):
                     ends = np.append(ends, len(data))
-                tokens = np.cumsum(sizes[np.array(encoding.encode_ordinary(text), np.int64)])
+                tokens = np.cumsum(sizes[np.array(encode(text), np.int64)])
                 counts.append(attribute(tokens, ends, rule) if len(data) else ends)
                 totals.append(len(tokens))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(totals, pa.int64()), pa.array(counts, pa.list_(pa.int64()))],
