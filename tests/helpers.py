@@ -2,7 +2,7 @@ import math
 
 import duckdb
 
-TABLES = ("churn_accounts", "churn_predictions", "campaign_contacts", "campaigns", "propensity_scores")
+TABLES = ("churn_accounts", "churn_predictions", "campaign_contacts", "campaigns", "propensity_scores", "product_openings")
 
 
 def duck(tables_dir: str):

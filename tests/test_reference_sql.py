@@ -5,6 +5,10 @@ import pytest
 from tests.helpers import duck, rows, sql_rows
 from valuelens.plans import clv_jobs as cj
 from valuelens.plans import clv_sql as cs
+from valuelens.plans import customer_jobs as uj
+from valuelens.plans import customer_sql as us
+from valuelens.plans import history_jobs as hj
+from valuelens.plans import history_sql as hs
 from valuelens.plans import ingest_jobs as ij
 from valuelens.plans import marketing_jobs as mj
 from valuelens.plans import marketing_sql as ms
@@ -47,6 +51,13 @@ CASES = [
     (mj.campaign_uptake, ms.CAMPAIGN_UPTAKE_SQL),
     (mj.assign_row_ids, ms.ASSIGN_ROW_IDS_SQL),
     (mj.missing_counts, ms.MISSING_COUNTS_SQL),
+    (hj.campaign_return, hs.CAMPAIGN_RETURN_SQL),
+    (hj.rebuild_contact_history, hs.REBUILD_CONTACT_HISTORY_SQL),
+    (hj.clv_history, hs.CLV_HISTORY_SQL),
+    (hj.monitor_score_runs, hs.MONITOR_SCORE_RUNS_SQL),
+    (hj.retention_curve, hs.RETENTION_CURVE_SQL),
+    (uj.customer_360, us.CUSTOMER_360_SQL),
+    (uj.publish_clv_dataset, us.PUBLISH_CLV_DATASET_SQL),
 ]
 
 

@@ -92,22 +92,16 @@ def multi_year_clv(margin: Column, survival: Column, rate: float = 0.10, horizon
     return margin * clv_factor(survival, rate, horizon)
 
 
-def score_clv(enriched: DataFrame, predictions: DataFrame, a: ClvAssumptions = DEFAULT_CLV) -> DataFrame:
-    """Join current customers with their latest prediction and score lifetime value.
+def value_columns(df: DataFrame, a: ClvAssumptions = DEFAULT_CLV) -> DataFrame:
+    """Enriched customers with ``predicted_value`` and ``confidence``, and their probabilities, margins and lifetime value.
 
     Revenue, FTP and PD enter rounded; survival and margin enter the value unrounded
     and are stored rounded."""
-    conf_col = resolve_confidence(predictions, a.confidence_prefix)
-    preds = predictions.select("customer_id", "predicted_value", F.col(conf_col).alias("confidence"))
-    df = enriched.join(preds, "customer_id", "inner")
-    pred, conf = F.col("predicted_value"), F.col("confidence")
-    surv = survival_probability(pred, conf)
+    surv = survival_probability(F.col("predicted_value"), F.col("confidence"))
     net = F.col("base_revenue") - F.col("ftp_cost") - F.col("allocated_cost")
     margin = net * (F.lit(1.0) - F.col("pd_risk"))
-    added = ["base_revenue", "ftp_cost", "allocated_cost", "pd_risk"]
-    cols = [c for c in enriched.columns if c not in added] + ["predicted_value", "confidence"] + added
     return df.select(
-        *cols,
+        "*",
         round_half_even(surv, 4).alias("survival_probability"),
         (F.lit(1.0) - surv).alias("churn_probability"),
         net.alias("net_operating_margin"),
@@ -116,6 +110,15 @@ def score_clv(enriched: DataFrame, predictions: DataFrame, a: ClvAssumptions = D
     )
 
 
+def score_clv(enriched: DataFrame, predictions: DataFrame, a: ClvAssumptions = DEFAULT_CLV) -> DataFrame:
+    """Join current customers with their latest prediction and score lifetime value."""
+    conf_col = resolve_confidence(predictions, a.confidence_prefix)
+    preds = predictions.select("customer_id", "predicted_value", F.col(conf_col).alias("confidence"))
+    added = ["base_revenue", "ftp_cost", "allocated_cost", "pd_risk"]
+    cols = [c for c in enriched.columns if c not in added] + ["predicted_value", "confidence"] + added
+    return value_columns(enriched.join(preds, "customer_id", "inner").select(*cols), a)
+
+
 def single_period_clv(enriched: DataFrame, predictions: DataFrame, a: ClvAssumptions = DEFAULT_CLV) -> DataFrame:
     """Earlier one-period value: unrounded margin times unrounded survival, 2 dp."""
     conf_col = resolve_confidence(predictions, a.confidence_prefix)

@@ -175,12 +175,17 @@ def target_list(recs: DataFrame, k: int = 500, catalog: Catalog = DEFAULT_CATALO
         "opportunity_value")
 
 
+def retention_adjusted(opportunity: Column, survival: Column) -> Column:
+    """Opportunity weighted by the chance of staying; NULL if either is unknown."""
+    return round_half_even(opportunity * survival, 2)
+
+
 def retention_adjusted_opportunity(recs: DataFrame, scored: DataFrame) -> DataFrame:
     """Cross-sell opportunity weighted by the client's chance of staying (churn-book clients only)."""
     surv = scored.select(F.col("customer_id").alias("client_id"), "survival_probability")
     joined = recs.select("client_id", "opportunity_value").join(surv, "client_id", "inner")
     return joined.select("client_id", "opportunity_value", "survival_probability",
-                         round_half_even(F.col("opportunity_value") * F.col("survival_probability"), 2)
+                         retention_adjusted(F.col("opportunity_value"), F.col("survival_probability"))
                          .alias("retention_adjusted_opportunity"))
 
 

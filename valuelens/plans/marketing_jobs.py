@@ -14,6 +14,7 @@ from valuelens.operators.marketing import client_profile, combine_propensity_sco
 from valuelens.operators.sampling import product_labels, stratified_folds, stratified_split
 from valuelens.plans.clv_jobs import scored_customers
 from valuelens.session import checkpoint_root, work_folder
+from valuelens.sources.files import write_records
 from valuelens.sources.tables import read_table
 from valuelens.sources.versioned import VersionedTable
 
@@ -206,7 +207,11 @@ def profile_marketing_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_offer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cross-sell report as one JSON document, in place of the last one, and return it."""
     from valuelens.plans.dashboards import offer_report_document
-    return offer_report_document(spark, tables_dir)
+    checkpoint_root(spark)
+    report = offer_report_document(spark, tables_dir).checkpoint()
+    write_records(report, work_folder(spark, tables_dir, "offers", "report"))
+    return report
 
 

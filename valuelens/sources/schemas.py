@@ -33,10 +33,13 @@ _DDL = {
         "client_id STRING, product STRING, propensity DOUBLE, model_version STRING, "
         "scored_at TIMESTAMP"
     ),
+    "product_openings": (
+        "opening_id BIGINT, client_id STRING, product STRING, opened_at TIMESTAMP, sales_channel STRING, "
+        "amount_eur DOUBLE"
+    ),
 }
 
 
-
 def _struct(ddl: str) -> StructType:
     fields = []
     for part in ddl.split(","):
