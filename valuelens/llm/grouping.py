@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens.session import checkpoint_root
@@ -16,13 +18,42 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def components(links: DataFrame) -> DataFrame:
+class Steps:
+    """Tables between the steps of one search, in a shared folder of their own; each new state of a table replaces the last."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = f"{checkpoint_root(spark).rstrip('/')}/valuelens/steps/{uuid.uuid4().hex}"
+        self.written: dict[str, str] = {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` as written; what was written under ``name`` before is removed, so nothing may read it any more."""
+        path = f"{self.folder}/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self.remove(name)
+        self.written[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, name: str) -> None:
+        """Remove the table ``name`` and the shuffle files of the steps that made it."""
+        jvm = self.spark.sparkContext._jvm
+        if name in self.written:
+            path = jvm.org.apache.hadoop.fs.Path(self.written.pop(name))
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        # Spark deletes shuffle files when the driver's collector finds their plans unused, which may otherwise take long.
+        gc.collect()
+        jvm.System.gc()
+
+
+def components(links: DataFrame, steps: Steps | None = None) -> DataFrame:
     """(id, component) for every id in ``links`` (a, b): the smallest id reachable from it.
 
     Alternates two rewrites of the links: each node hangs its larger neighbours, then its smaller ones, on the
-    smallest neighbour known.  The links shrink to stars in a few rounds, whatever the shape of a group.
+    smallest neighbour known.  The links shrink to stars in a few rounds, whatever the shape of a group.  Every state
+    replaces the last in ``steps``.
     """
-    edges = cut(links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u"))
+    steps = steps or Steps(links.sparkSession)
+    edges = steps.write("edges", links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u"))
                 .where("u < v").distinct())
     state = None
     while True:
@@ -32,7 +63,7 @@ def components(links: DataFrame) -> DataFrame:
                  .select(F.col("u").alias("v"), F.least("m", "v").alias("u")).where("u < v").distinct())
         least = large.groupBy("v").agg(F.min("u").alias("m"))
         small = large.join(least, "v")
-        edges = cut(small.select("v", F.col("m").alias("u"))
+        edges = steps.write("edges", small.select("v", F.col("m").alias("u"))
                     .unionByName(small.where("u > m").select(F.col("u").alias("v"), F.col("m").alias("u")))
                     .distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
@@ -55,9 +86,10 @@ def group_similar(items: DataFrame, keys: DataFrame, distance: Callable[[str, st
     few pairs per item.  Then all pairs under a key that are still in different groups are tried, so no link that
     would join two groups is missed.
     """
+    steps = Steps(items.sparkSession)
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     # An item has few keys, so gathering them with their sizes is bounded.
-    held = cut(keys.join(shared, "key").groupBy("id").agg(F.sum("n").alias("weight"), F.collect_list("key").alias("keys"))
+    held = steps.write("held", keys.join(shared, "key").groupBy("id").agg(F.sum("n").alias("weight"), F.collect_list("key").alias("keys"))
                .select("id", "weight", F.explode("keys").alias("key"), F.col("id").alias("component")))
     links = None
     for closest in (False, True):
@@ -70,15 +102,18 @@ def group_similar(items: DataFrame, keys: DataFrame, distance: Callable[[str, st
                  .join(items.alias("y"), (F.col("y.id") == F.col("lo")) & near("x", "y"))
                  .groupBy("component").agg(F.min_by(F.struct("hi", "lo"), F.struct(distance("x", "y"), "lo") if closest
                                                     else F.struct(-F.col("weight"), "lo")).alias("pair")))
-        found = cut(confirm(tried.select(F.least("pair.lo", "pair.hi").alias("a"), F.greatest("pair.lo", "pair.hi").alias("b")).distinct()))
-        groups = components(found if links is None else links.unionByName(found))
+        found = steps.write("found", confirm(tried.select(F.least("pair.lo", "pair.hi").alias("a"), F.greatest("pair.lo", "pair.hi").alias("b")).distinct()))
+        groups = components(found if links is None else links.unionByName(found), steps)
         links = groups.select(F.col("component").alias("a"), F.col("id").alias("b"))
-        held = _open(held.drop("component"), groups)
+        held = steps.write("held", _open(held.drop("component"), groups))
     held = held.join(items, "id")
     rest = (held.alias("x").join(held.alias("y"), (F.col("x.key") == F.col("y.key"))
                                  & (F.col("x.component") < F.col("y.component")) & near("x", "y"))
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-    return components(links.unionByName(cut(confirm(rest))))
+    groups = components(links.unionByName(steps.write("found", confirm(rest))), steps)
+    steps.remove("held")
+    steps.remove("found")
+    return groups
 
 
 def _open(held: DataFrame, groups: DataFrame) -> DataFrame:
@@ -86,7 +121,7 @@ def _open(held: DataFrame, groups: DataFrame) -> DataFrame:
     placed = held.join(groups, "id", "left").select("key", "id", "weight", F.coalesce("component", "id").alias("component"))
     mixed = (placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo < hi").select("key"))
-    return cut(placed.join(mixed, "key"))
+    return placed.join(mixed, "key")
 
 
 def join_counted(rows: DataFrame, table: DataFrame, key: str, size: str, most: int = 50_000) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuelens.llm.grouping import cut, group_similar
+from valuelens.llm.grouping import Steps, cut, group_similar
 from valuelens.llm.words import shingle_hashes, text_blocks, word_hashes
 
 CHUNKS, LANES, MOST_DIFFERING = 8, 4, 15
@@ -50,20 +50,19 @@ def _signed(length: int):
     return run
 
 
-def _sets(length: int):
-    def run(batches):
-        for batch in batches:
-            sets = [s.tobytes() for s in _shingles(batch.column(1), length)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
-    return run
+def _repeated_shingles(column: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """The shingles of each text of a column where texts repeat."""
+    encoded = column.dictionary_encode()
+    different = list(_shingles(encoded.dictionary, length))
+    return (different[k] for k in encoded.indices.to_pylist())
 
 
-def _confirmed(percent: int):
+def _confirmed(length: int, percent: int):
+    """The pairs (a, b, text of a, text of b) whose full shingle sets share enough of their union."""
     def run(batches):
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                p, q = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            for p, q in zip(_repeated_shingles(batch.column(2), length), _repeated_shingles(batch.column(3), length)):
                 if len(p) > len(q):
                     p, q = q, p
                 common = int((q[np.minimum(np.searchsorted(q, p), len(q) - 1)] == p).sum())
@@ -109,15 +108,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         sizes = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
         return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (_differing(x, y) <= MOST_DIFFERING)
 
+    steps = Steps(docs.sparkSession)
+
     def confirm(pairs: DataFrame) -> DataFrame:
-        pairs = cut(pairs)
-        wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-        sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(words), "id long, shingles binary")
-        return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("p")), "a")
-                .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("q")), "b")
-                .select("a", "b", "p", "q").mapInArrow(_confirmed(percent), "a long, b long"))
+        pairs = steps.write("pairs", pairs)
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        # Texts compress well on their way, which sets of hashes do not.
+        held = texts.join(wanted, "doc_id", "left_semi")
+        return (pairs.join(held.select(F.col("doc_id").alias("a"), F.col("text").alias("p")), "a")
+                .join(held.select(F.col("doc_id").alias("b"), F.col("text").alias("q")), "b")
+                .select("a", "b", "p", "q").mapInArrow(_confirmed(words, percent), "a long, b long"))
 
     groups = group_similar(items, keys, _differing, near, confirm)
+    steps.remove("pairs")
     joined = classes.join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return (signed.join(joined, same, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
