@@ -127,7 +127,7 @@ def test_languages(spark, odd_texts):
 def test_copies_take_one_place_in_the_language_sample(spark):
     texts = [*((k, "gleich " * 5) for k in range(50)), *((100 + k, f"wort{chr(97 + k)} ") for k in range(9))]
     docs = _docs(spark, texts, langs={k: "de" for k, _ in texts})
-    assert sorted(language.sample_texts(docs, 10, 4000)) == sorted(("de", t) for t in {t for _, t in texts})
+    assert sorted(language.sample_texts(docs, 10)) == sorted(("de", t) for t in {t for _, t in texts})
 
 
 def test_forward_sums_all_segmentations():
@@ -217,6 +217,13 @@ def test_quality_tells_prose_from_junk(spark, odd_texts):
     assert got[1].score == got[2].score == 0
 
 
+def test_quality_does_not_judge_scripts_by_bytes_or_blanks(spark):
+    russian = " ".join("обычное предложение номер которое рассказывает историю маленького города возле широкой реки где люди живут спокойно работают учатся".split())
+    chinese = "".join(chr(0x4E00 + k * 37 % 3000) for k in range(300))
+    votes = {r.doc_id: r.votes for r in quality.score_quality(_docs(spark, [(1, russian), (2, chinese)])).collect()}
+    assert "0" not in votes[1] and "0" not in votes[2]
+
+
 def test_copies_take_one_place_in_the_quality_sample(spark):
     texts = spark.createDataFrame([("same text",)] * 50 + [(f"text {k}",) for k in range(9)] + [(None,), ("",)], "text string")
     assert sorted(r.text for r in quality.different_texts(texts, 10).collect()) == sorted(["same text", *(f"text {k}" for k in range(9))])
@@ -265,6 +272,17 @@ def test_nearest_vectors_match_brute_force(spark):
     assert hits >= 0.98 * 400
 
 
+@pytest.mark.parametrize("factor", [1e5, 1e-7])
+def test_nearest_vectors_of_any_magnitude(spark, factor):
+    v = np.random.default_rng(9).standard_normal((200, 8)) * factor
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, table.where("vec_id % 20 = 0").select("vec_id")).collect()
+    scores = v @ v.T
+    np.fill_diagonal(scores, -np.inf)
+    assert len(got) == 10 * 20
+    assert sum(r.vec_id in np.argsort(-scores[r.query_id])[:20] for r in got) >= 190
+
+
 @pytest.mark.parametrize("n", [1000, 4000])
 def test_neighbour_graph_holds_its_recall_as_the_table_grows(spark, n):
     rng = np.random.default_rng(3)

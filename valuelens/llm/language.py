@@ -111,11 +111,12 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes], np.ndarr
     return [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())], rows
 
 
-def sample_texts(docs: DataFrame, texts_per_language: int, chars_per_text: int) -> list[tuple[str, str]]:
-    """(lang, text) of the ``texts_per_language`` different texts of each language with the smallest hashes, cut to
-    ``chars_per_text`` characters.  Copies count once, or a few texts could fill the sample."""
+def sample_texts(docs: DataFrame, texts_per_language: int) -> list[tuple[str, str]]:
+    """(lang, text) of the ``texts_per_language`` different texts of each language with the smallest hashes, whole.
+
+    Copies count once, or a few texts could fill the sample."""
     from pyspark.sql.window import Window
-    known = (docs.where("lang is not null and text is not null").select("lang", F.substring("text", 1, chars_per_text).alias("text"))
+    known = (docs.where("lang is not null and text is not null").select("lang", "text")
              .withColumn("h", F.xxhash64("text")))
     # One language may hold most texts, so its smallest hashes are first found in 64 parts.
     part = F.row_number().over(Window.partitionBy("lang", F.pmod("h", F.lit(64))).orderBy("h"))
@@ -125,15 +126,14 @@ def sample_texts(docs: DataFrame, texts_per_language: int, chars_per_text: int)
     return [(r.lang, r.text) for r in known.join(F.broadcast(chosen), ["lang", "h"]).dropDuplicates(["lang", "h"]).collect()]
 
 
-def train_languages(docs: DataFrame, pieces: list[bytes], texts_per_language: int = 300,
-                    chars_per_text: int = 4000) -> tuple[list[str], np.ndarray]:
+def train_languages(docs: DataFrame, pieces: list[bytes], texts_per_language: int = 300) -> tuple[list[str], np.ndarray]:
     """(languages, piece probabilities) from labelled ``docs`` (text, lang).
 
     The model is fitted on a bounded sample: for each language ``texts_per_language`` different texts with the smallest
-    hashes, of each at most ``chars_per_text`` characters.  Null texts and languages are left out.
+    hashes, read whole.  Null texts and languages are left out.
     """
     counts: dict[str, dict[bytes, int]] = {}
-    for lang, text in sample_texts(docs, texts_per_language, chars_per_text):
+    for lang, text in sample_texts(docs, texts_per_language):
         data = np.frombuffer(text.encode(), np.uint8)
         of = counts.setdefault(lang, {})
         for w in _words(data, np.array([0, len(data)]))[0]:

@@ -53,10 +53,15 @@ def _merged(most: int):
     return run
 
 
-def _half(batches):
-    for batch in batches:
-        halves = [np.array(v.values, np.float32).astype(np.float16).tobytes() for v in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(halves, pa.binary())], names=["id", "v"])
+def _half(largest: float):
+    """Vectors in half precision, all multiplied by one power of two that brings ``largest`` near 1."""
+    power = -int(np.frexp(largest)[1])
+
+    def run(batches):
+        for batch in batches:
+            halves = [np.ldexp(np.array(v.values, np.float64), power).astype(np.float16).tobytes() for v in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(halves, pa.binary())], names=["id", "v"])
+    return run
 
 
 def _closer(groups: DataFrame, graph: DataFrame | None, neighbours: int) -> DataFrame:
@@ -116,7 +121,8 @@ def neighbour_graph(vectors: DataFrame, neighbours: int = 30, settled: float = 0
     The first graph compares the vectors of each cell of ``orders`` random partitions.  Rounds of NN-descent follow
     until one changes no more than a share of ``settled`` of all neighbours.
     """
-    halves = cut(vectors.select("id", "vector").mapInArrow(_half, "id long, v binary"))
+    largest = vectors.agg(F.max(F.greatest(F.array_max("vector"), -F.array_min("vector")))).first()[0] or 1.0
+    halves = cut(vectors.select("id", "vector").mapInArrow(_half(largest), "id long, v binary"))
     graph = _closer(_cells(halves, orders, together), None, neighbours)
     turn, changed = 0, 1.0
     while changed > settled:

@@ -35,13 +35,16 @@ def _read(column: pa.Array):
 
         words, first = word_hashes(data, offsets)
         n = np.diff(first)
+        letters = size * share((data & 0xC0) != 0x80)
         again = np.append(False, words[1:] == words[:-1])
         repeated = np.diff(np.concatenate([[0], np.cumsum(again)])[first]) / np.maximum(n, 1)
         distinct = np.array([len(np.unique(words[a:b])) for a, b in zip(first[:-1], first[1:])])
         signs = (kind < 48) & (kind > 32) | (kind > 57) & (kind < 65) | (kind > 90) & (kind < 97) | (kind > 122)
         votes = np.stack([_vote(share(signs), 0.05, 0.12), _vote(share(kind == 65), 0.1, 0.3), _vote(repeated, 0.02, 0.2),
-                          _vote(1 - distinct / np.maximum(n, 1), 0.75, 0.9), _vote(np.abs(size / np.maximum(n, 1) - 6.5), 2.5, 6),
+                          _vote(1 - distinct / np.maximum(n, 1), 0.75, 0.9), _vote(np.abs(letters / np.maximum(n, 1) - 6.5), 2.5, 6),
                           _vote(1 / np.maximum(n, 1), 0.05, 0.3)], axis=1)
+        # Chinese and Japanese have no blanks between words, so rules about words say nothing there.
+        votes[share((data >= 0xE3) & (data <= 0xE9)) > 1 / 6, 2:] = _UNSURE
         # The shape of a word is its kinds of characters without repeats, such as Aa, or a* for "word***".
         keep = np.append(True, kind[1:] != kind[:-1]) if len(kind) else np.zeros(0, bool)
         keep[offsets[:-1][offsets[:-1] < len(kind)]] = True
@@ -82,7 +85,7 @@ def score_quality(docs: DataFrame, sample_texts: int = 4000) -> DataFrame:
 
     ``votes`` holds what each rule says as digits (0 bad, 1 unsure, 2 good), ``agreed`` the probability of a good text
     given the votes, estimated over all rows, and ``score`` the linear scorer's.  ``kept`` is a score of 0.5 or more.
-    The scorer is fitted on the first 5,000 characters of the ``sample_texts`` different texts with the smallest hashes.  Null and empty texts score 0.
+    The scorer is fitted on the ``sample_texts`` different texts with the smallest hashes, read whole.  Null and empty texts score 0.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
@@ -94,7 +97,7 @@ def score_quality(docs: DataFrame, sample_texts: int = 4000) -> DataFrame:
     seen = texts.select("text").mapInArrow(cast, "votes string").groupBy("votes").count().orderBy("votes").collect()
     patterns = np.array([[int(c) for c in r["votes"]] for r in seen], int).reshape(-1, 6)
     agreed = dict(zip((r["votes"] for r in seen), trust_votes(patterns, np.array([r["count"] for r in seen], float)).tolist()))
-    sample = [r.text for r in different_texts(texts, sample_texts).select(F.substring("text", 1, 5000).alias("text")).collect()]
+    sample = [r.text for r in different_texts(texts, sample_texts).collect()]
     weights = _fit(pa.array(sample, pa.string()), agreed)
 
     def run(batches):

@@ -15,6 +15,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valuelens.llm.quality import different_texts
+
 _WINDOW, _SAVED = 160, 4
 _WORD = re.compile(r"[^\W\d_]{3,}")
 
@@ -59,16 +61,14 @@ def _compressors(dictionaries: tuple[bytes, bytes]) -> list[zstandard.ZstdCompre
     return out
 
 
-def train_toxicity(labelled: DataFrame, texts_per_label: int = 1500, chars_per_text: int = 6000):
+def train_toxicity(labelled: DataFrame, texts_per_label: int = 1500):
     """Dictionaries and calibration from ``labelled`` (text, toxic 0 or 1).
 
-    Fitted on a bounded sample: of each label the ``texts_per_label`` texts with the smallest hashes and at most
-    ``chars_per_text`` characters of each.
+    Fitted on a bounded sample: of each label the ``texts_per_label`` different texts with the smallest hashes, read whole.
     Without texts of both labels every score is 0.
     """
-    sample = {k: [r.text for r in labelled.where((F.col("toxic") == k) & F.col("text").isNotNull())
-                  .select(F.substring("text", 1, chars_per_text).alias("text"), F.xxhash64("text").alias("h"))
-                  .orderBy("h", "text").limit(texts_per_label).collect()] for k in (0, 1)}
+    sample = {k: [r.text for r in different_texts(labelled.where(F.col("toxic") == k).select("text"), texts_per_label).orderBy("h").collect()]
+              for k in (0, 1)}
     dictionaries = train_dictionaries(sample[1], sample[0])
     held = _compressors(dictionaries)
     x = np.array([(1, *_features(t, *held)) for k in (0, 1) for t in sample[k]]).reshape(-1, 4)
