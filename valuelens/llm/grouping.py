@@ -35,14 +35,14 @@ class Steps:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def remove(self, name: str) -> None:
-        """Remove the table ``name`` and the shuffle files of the steps that made it."""
-        jvm = self.spark.sparkContext._jvm
         if name in self.written:
-            path = jvm.org.apache.hadoop.fs.Path(self.written.pop(name))
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.written.pop(name))
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-        # Spark deletes shuffle files when the driver's collector finds their plans unused, which may otherwise take long.
+
+    def free_shuffles(self) -> None:
+        """Have Spark delete the shuffle files of finished steps, which it does when the driver's collector finds their plans unused."""
         gc.collect()
-        jvm.System.gc()
+        self.spark.sparkContext._jvm.System.gc()
 
 
 def components(links: DataFrame, steps: Steps | None = None) -> DataFrame:
@@ -102,10 +102,12 @@ def group_similar(items: DataFrame, keys: DataFrame, distance: Callable[[str, st
                  .join(items.alias("y"), (F.col("y.id") == F.col("lo")) & near("x", "y"))
                  .groupBy("component").agg(F.min_by(F.struct("hi", "lo"), F.struct(distance("x", "y"), "lo") if closest
                                                     else F.struct(-F.col("weight"), "lo")).alias("pair")))
+        steps.free_shuffles()
         found = steps.write("found", confirm(tried.select(F.least("pair.lo", "pair.hi").alias("a"), F.greatest("pair.lo", "pair.hi").alias("b")).distinct()))
         groups = components(found if links is None else links.unionByName(found), steps)
         links = groups.select(F.col("component").alias("a"), F.col("id").alias("b"))
         held = steps.write("held", _open(held.drop("component"), groups))
+    steps.free_shuffles()
     held = held.join(items, "id")
     rest = (held.alias("x").join(held.alias("y"), (F.col("x.key") == F.col("y.key"))
                                  & (F.col("x.component") < F.col("y.component")) & near("x", "y"))
@@ -113,6 +115,7 @@ def group_similar(items: DataFrame, keys: DataFrame, distance: Callable[[str, st
     groups = components(links.unionByName(steps.write("found", confirm(rest))), steps)
     steps.remove("held")
     steps.remove("found")
+    steps.free_shuffles()
     return groups
 
 
