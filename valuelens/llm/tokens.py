@@ -9,7 +9,7 @@ import re
 # How these vocabularies split a text before merging bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The split looks ahead from every blank of a run, which ends a task if the run is very long.
-_LONG_BLANK = re.compile(r"[\t-\r \x85\xA0  -     　]{10000,}")
+_LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def read_ranks(file: bytes) -> dict[bytes, int]:
