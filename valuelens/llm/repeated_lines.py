@@ -1,9 +1,9 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared in lower case, without blanks at their ends.  Equal lines of any length are found by a hash.  For
-others, each line gets 32 minwise values of its runs of five bytes, which need no blanks between words and suffer little
-from a changed word.  Lines that agree on three of four values somewhere come together under a key, and the pairs are
-confirmed by their edit distance.  One line of every connected group stays.
+others, each word becomes a number below 65,536, and each line gets 24 minwise values of its pairs of neighbouring numbers.
+Lines that agree on three of the four values of a chunk come together under a key, and the pairs are confirmed by their edit
+distance in words.  One line of every connected group stays.
 """
 
 from __future__ import annotations
@@ -12,30 +12,37 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuelens.llm.grouping import cut, group_similar
+from valuelens.llm.grouping import Steps, group_similar
 
-_RUN, _CHUNKS, _LANES, _LEAST_EQUAL = 5, 8, 4, 6
+_CHUNKS, _LANES, _LEAST_EQUAL = 6, 4, 5
 _SKETCH = [f"s{k}" for k in range(_CHUNKS)]
-# The least hash after a XOR is the one nearest to the mask's complement.  Masks that differ in their first bits
-# so pick values independently of each other.
-_MASKS = [(k - 16 << 59) + int(r) for k, r in enumerate(np.random.default_rng(11).integers(0, 1 << 59, _CHUNKS * _LANES))]
+# The least hash after a XOR is the one nearest to the mask.  The masks of a chunk differ in their first two bits and so
+# pick different pairs; each chunk has a hash of its own.
+_MASKS = [(k % _LANES - 2 << 62) + int(r) for k, r in enumerate(np.random.default_rng(11).integers(0, 1 << 62, _CHUNKS * _LANES))]
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese set no blanks between words: each character counts as a word.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line_id, line) of every line that is not blank, as it is compared."""
-    line = F.trim(F.lower("line"))
+    """(doc_id, line_no, line_id, codes) of every line that is not blank; ``codes`` has a number for each word."""
+    spaced = F.when((F.octet_length("line") > F.length("line")) & F.col("line").rlike(_UNSPACED),
+                    F.regexp_replace("line", _UNSPACED, "$0 ")).otherwise(F.col("line"))
+    # 49,152 codes that are characters of their own and have four hexadecimal digits in UTF-16.
+    codes = F.transform(F.split(spaced, " "), lambda w: F.pmod(F.hash(w), F.lit(49_152)) + 0x1000)
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(r"\S"))
-            .select("doc_id", "line_no", F.xxhash64(line).alias("line_id"), line.alias("line")))
+            .select("doc_id", "line_no", F.trim(F.lower("line")).alias("line"))
+            .select("doc_id", "line_no", F.xxhash64("line").alias("line_id"), codes.alias("codes")))
 
 
 def _kinds(lines: DataFrame) -> DataFrame:
-    """(id, doc_id, size, sketch) of every different line, with the smallest doc_id that has it."""
-    runs = (lines.select("line_id", "doc_id", F.length("line").alias("size"), F.col("line").cast("binary").alias("bytes"))
-            .select("*", F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length("bytes") - (_RUN - 1)))).alias("at"))
-            .select("line_id", "doc_id", "size", F.xxhash64(F.substring("bytes", F.col("at"), F.lit(_RUN))).alias("h")))
-    least = runs.groupBy(F.col("line_id").alias("id")).agg(
+    """(id, doc_id, size, sketch) of every different line, with the smallest doc_id that has it and its number of words."""
+    pairs = (lines.select("line_id", "doc_id", F.size("codes").alias("size"), "codes")
+             .select("*", F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.col("size") - 1))).alias("at"))
+             .select("line_id", "doc_id", "size", *(F.xxhash64(F.lit(c), F.get("codes", F.col("at") - 1), F.get("codes", F.col("at"))).alias(f"h{c}")
+                                                    for c in range(_CHUNKS))))
+    least = pairs.groupBy(F.col("line_id").alias("id")).agg(
         F.min("doc_id").alias("doc_id"), F.min("size").alias("size"),
-        *(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(_MASKS)))
+        *(F.min(F.col(f"h{k // _LANES}").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(_MASKS)))
     packed = []
     for c, name in enumerate(_SKETCH):
         value = F.lit(0).cast("long")
@@ -54,7 +61,7 @@ def _keys(kinds: DataFrame) -> DataFrame:
 
 
 def _differing(x: str, y: str) -> Column:
-    """How many of the 32 values of two sketches differ."""
+    """How many of the 24 values of two sketches differ."""
     lanes, carry = F.lit(0x0000FFFF0000FFFF), F.lit(0x0001000000010000)
     total = F.lit(0)
     for s in _SKETCH:
@@ -67,55 +74,52 @@ def _differing(x: str, y: str) -> Column:
 def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``lines_dropped``.
 
-    Lines repeat if, in lower case and trimmed, they are within an edit distance of ``100 - percent`` % of the longer one.
-    Equal lines are always found, others if enough of their runs of five bytes agree.  Of a connected group the line in
-    the document with the smallest doc_id stays, there at its first place.  Only blank lines are left alone.  Rows of one
-    doc_id count as one document.  A null text stays null, and a text that loses every line becomes empty.  Other columns
+    Lines repeat if, in lower case and trimmed, they are within an edit distance of ``100 - percent`` % of the longer one,
+    counted in words, or in characters where a script sets no blanks.  Equal lines are always found, others if enough of
+    their pairs of neighbouring words agree; lines of fewer than five words only if equal.  Of a connected group the line
+    in the document with the smallest doc_id stays, there at its first place.  Only blank lines are left alone.  Rows of
+    one doc_id count as one document.  A null text stays null, and a text that loses every line becomes empty.  Other columns
     pass through; a ``lines_dropped`` that ``docs`` already has is replaced.
     """
     docs = docs.drop("lines_dropped")
-    read = _lines(docs.select("doc_id", "text"))
-    lines = cut(read.drop("line"))
-    kinds = cut(_kinds(read))
+    steps = Steps(docs.sparkSession)
+    lines = steps.write("lines", _lines(docs.select("doc_id", "text")))
+    kinds = steps.write("kinds", _kinds(lines))
+    keys = _keys(kinds)
+    keys = steps.write("keys", keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key"))
+    texts = steps.write("texts", lines.join(keys.select(F.col("id").alias("line_id")).distinct(), "line_id", "left_semi")
+                        .groupBy(F.col("line_id").alias("id")).agg(F.first("codes").alias("codes"))
+                        .select("id", F.decode(F.unhex(F.array_join(F.transform("codes", F.hex), "")), "UTF-16BE").alias("line")))
+    steps.free_shuffles()
 
     def near(x: str, y: str) -> Column:
         sizes = F.col(f"{x}.size"), F.col(f"{y}.size")
         return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (_differing(x, y) <= _CHUNKS * _LANES - _LEAST_EQUAL)
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        pairs = cut(pairs)
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        places = (kinds.join(wanted, "id").select("id", "doc_id")
-                  .join(lines.select(F.col("line_id").alias("id"), "doc_id", "line_no"), ["id", "doc_id"])
-                  .groupBy("id", "doc_id").agg(F.min("line_no").alias("line_no"))
-                  .groupBy("doc_id").agg(F.collect_list(F.struct("id", "line_no")).alias("places")))
-        texts = cut(docs.select("doc_id", "text").join(places, "doc_id")
-                    .withColumn("all", F.split("text", "\n")).select("all", F.explode("places").alias("place"))
-                    .select(F.col("place.id").alias("id"), F.get("all", F.col("place.line_no")).alias("line"))
-                    .where("line is not null")
-                    .select("id", F.trim(F.lower("line")).alias("line"))
-                    .dropDuplicates(["id"]))
-        # Dealt out anew, as few bytes of pairs can be much work.
-        both = cut(pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("p")), "a")
-                   .join(texts.select(F.col("id").alias("b"), F.col("line").alias("q")), "b")
-                   .repartition(4 * docs.sparkSession.sparkContext.defaultParallelism))
-        return (both
+        return (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("p")), "a")
+                .join(texts.select(F.col("id").alias("b"), F.col("line").alias("q")), "b")
+                # Dealt out anew, as few bytes of pairs can be much work.
+                .repartition(4 * docs.sparkSession.sparkContext.defaultParallelism, "a", "b")
                 .withColumn("most", F.expr(f"cast(greatest(length(p), length(q)) * {100 - percent} div 100 as int)"))
                 # Most pairs are much closer than they need be, which a narrow search tells at less cost.
                 .where("levenshtein(p, q, most div 8) >= 0 or levenshtein(p, q, most) >= 0").select("a", "b"))
 
-    groups = group_similar(kinds.drop("doc_id"), _keys(kinds), _differing, near, confirm)
+    groups = group_similar(kinds.drop("doc_id"), keys, _differing, near, confirm)
+    steps.remove("texts")
+    steps.remove("keys")
     placed = groups.join(kinds.select("id", "doc_id"), "id")
     kept = placed.groupBy("component").agg(F.min_by("id", F.struct("doc_id", "id")).alias("id"))
     losers = groups.join(kept.select("id"), "id", "left_anti").select("id")
     stay = (kinds.select(F.col("id").alias("line_id"), "doc_id").join(losers.withColumnRenamed("id", "line_id"), "line_id", "left_anti")
             .join(lines.groupBy("line_id", "doc_id").agg(F.min("line_no").alias("line_no")), ["line_id", "doc_id"]))
+    gone = "_".join(["gone", *docs.columns])
     dropped = (lines.select("doc_id", "line_no").distinct().join(stay, ["doc_id", "line_no"], "left_anti")
-               .groupBy("doc_id").agg(F.collect_list("line_no").alias("_gone")))
+               .groupBy("doc_id").agg(F.collect_list("line_no").alias(gone)))
     parts = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_gone")
+    left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), gone)
     return (docs.join(dropped, "doc_id", "left")
-            .withColumn("lines_dropped", F.coalesce(F.size("_gone"), F.lit(0)))
-            .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
+            .withColumn("lines_dropped", F.coalesce(F.size(gone), F.lit(0)))
+            .withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(
                 F.array_join(F.transform(left, lambda i: F.get(parts, i)), "\n")))
             .select(*docs.columns, "lines_dropped"))
