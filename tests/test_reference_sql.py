@@ -56,6 +56,9 @@ CASES = [
     (hj.clv_history, hs.CLV_HISTORY_SQL),
     (hj.monitor_score_runs, hs.MONITOR_SCORE_RUNS_SQL),
     (hj.retention_curve, hs.RETENTION_CURVE_SQL),
+    (cj.clv_by_tier_and_segment, cs.CLV_BY_TIER_AND_SEGMENT_SQL),
+    (mj.campaign_channel_uptake, ms.CAMPAIGN_CHANNEL_UPTAKE_SQL),
+    (uj.unscored_customers, us.UNSCORED_CUSTOMERS_SQL),
     (uj.customer_360, us.CUSTOMER_360_SQL),
     (uj.publish_clv_dataset, us.PUBLISH_CLV_DATASET_SQL),
 ]

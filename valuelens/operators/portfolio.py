@@ -154,8 +154,7 @@ TIERS = ((1, "Premium", 4000.0, None), (2, "Standard", 1000.0, 4000.0), (3, "Bas
          (4, "Negative", None, 0.0))
 
 
-def clv_tiers(scored: DataFrame, tiers=TIERS) -> DataFrame:
-    """Customers and share of positive value per value tier, empty tiers kept."""
+def _tier_order(tiers) -> Column:
     v = _v()
     tier = None
     for order, _, lo, hi in tiers:
@@ -165,8 +164,17 @@ def clv_tiers(scored: DataFrame, tiers=TIERS) -> DataFrame:
         if hi is not None:
             cond = cond & (v < F.lit(hi))
         tier = F.when(cond, F.lit(order)) if tier is None else tier.when(cond, F.lit(order))
-    pos = F.when(v > 0, v).otherwise(F.lit(0.0)).cast("decimal(38,2)")
-    grouped = scored.groupBy(tier.alias("tier_order")).agg(F.count(F.lit(1)).alias("customers"),
+    return tier
+
+
+def _positive_value() -> Column:
+    return F.when(_v() > 0, _v()).otherwise(F.lit(0.0)).cast("decimal(38,2)")
+
+
+def clv_tiers(scored: DataFrame, tiers=TIERS) -> DataFrame:
+    """Customers and share of positive value per value tier, empty tiers kept."""
+    pos = _positive_value()
+    grouped = scored.groupBy(_tier_order(tiers).alias("tier_order")).agg(F.count(F.lit(1)).alias("customers"),
                                                            F.sum(pos).alias("_pos"))
     names = _literal(scored, [(o, n) for o, n, _, _ in tiers], "tier_order int, tier string")
     total = grouped.agg(F.sum("_pos").cast("double").alias("_total"))
@@ -177,6 +185,20 @@ def clv_tiers(scored: DataFrame, tiers=TIERS) -> DataFrame:
                       share.alias("clv_share_pct"))
 
 
+def clv_by_tier_and_segment(scored_segments: DataFrame, tiers=TIERS) -> DataFrame:
+    """Customers, positive value and its share per tier within each product segment, empty tiers kept.
+
+    All tiers of a segment come from one aggregate, so a segment without a name (NULL) needs no join to keep its rows."""
+    order = _tier_order(tiers)
+    cells = F.array(*(F.struct(
+        F.lit(o).alias("tier_order"), F.lit(name).alias("tier"), F.count(F.when(order == o, 1)).alias("customers"),
+        F.coalesce(F.sum(F.when(order == o, _positive_value())).cast("double"), F.lit(0.0)).alias("positive_clv")) for o, name, _, _ in tiers))
+    return (scored_segments.groupBy("product_segment").agg(cells.alias("cells"), F.sum(_positive_value()).cast("double").alias("total"))
+            .select("product_segment", "total", F.inline("cells"))
+            .select("product_segment", "tier_order", "tier", "customers", "positive_clv",
+                    F.when(F.col("total") == 0, F.lit(0.0)).otherwise(100.0 * F.col("positive_clv") / F.col("total")).alias("clv_share_pct")))
+
+
 def segment_average(scored_segments: DataFrame,
                     dims: Sequence[str] = ("age_group", "tenure_group", "credit_tier", "product_segment")) -> DataFrame:
     """Mean value by each segment dimension in one pass (rows expanded once per dimension)."""

@@ -187,6 +187,18 @@ def campaign_uptake_from_counts(campaigns: DataFrame, counts: DataFrame) -> Data
                       F.coalesce(F.col("outside_window"), F.lit(0)).cast("long").alias("outside_window"))
 
 
+def campaign_channel_uptake(contacts: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Campaigns, contacts and uptake per channel and promoted product, whatever their case and outer blanks.
+
+    Contacts are counted per campaign first, so the join has one row per campaign."""
+    counts = contacts.groupBy("campaign_id").agg(F.count("*").alias("contacts"), F.count(F.when(F.col("y") == "yes", 1)).alias("subscribed"))
+    total = campaigns.select("campaign_id", "channel", "product").join(counts, "campaign_id", "left").groupBy(
+        F.lower(F.trim("channel")).alias("channel"), F.lower(F.trim("product")).alias("product")).agg(
+        F.count("*").alias("campaigns"), F.coalesce(F.sum("contacts"), F.lit(0)).alias("contacts"),
+        F.coalesce(F.sum("subscribed"), F.lit(0)).alias("subscribed"))
+    return total.withColumn("uptake_rate", F.when(F.col("contacts") > 0, F.col("subscribed") / F.col("contacts")))
+
+
 def approx_distinct_clients_by_campaign(contacts: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Distinct clients per campaign from a HyperLogLog++ sketch (relative error ``rsd``).
 

@@ -122,6 +122,11 @@ def clv_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pf.clv_tiers(scored_customers(spark, tables_dir))
 
 
+def clv_by_tier_and_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How concentrated lifetime value is in each product segment."""
+    return pf.clv_by_tier_and_segment(scored_segments(spark, tables_dir))
+
+
 def segment_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pf.segment_average(scored_segments(spark, tables_dir))
 

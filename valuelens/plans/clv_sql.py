@@ -197,6 +197,20 @@ SELECT names.tier_order::INTEGER AS tier_order, tier, coalesce(n, 0)::BIGINT AS
        CASE WHEN coalesce(total, 0) = 0 THEN 0.0 ELSE 100.0 * coalesce(s, 0)::DOUBLE / total END AS clv_share_pct
 FROM names LEFT JOIN g ON names.tier_order = g.tier_order, tot"""
 
+CLV_BY_TIER_AND_SEGMENT_SQL = SCORED_CTES + """,
+t AS (
+  SELECT product_segment, greatest(coalesce(risk_adjusted_clv, 0), 0) AS pos,
+         CASE WHEN coalesce(risk_adjusted_clv, 0) >= 4000 THEN 1 WHEN coalesce(risk_adjusted_clv, 0) >= 1000 THEN 2
+              WHEN coalesce(risk_adjusted_clv, 0) >= 0 THEN 3 ELSE 4 END AS tier_order
+  FROM segmented
+),
+names AS (SELECT * FROM (VALUES (1, 'Premium'), (2, 'Standard'), (3, 'Basic'), (4, 'Negative')) v(tier_order, tier)),
+g AS (SELECT product_segment, tier_order, count(*) AS n, sum(pos) AS s FROM t GROUP BY ALL),
+tot AS (SELECT product_segment, sum(pos) AS total FROM t GROUP BY product_segment)
+SELECT tot.product_segment, names.tier_order::INTEGER AS tier_order, tier, coalesce(n, 0)::BIGINT AS customers, coalesce(s, 0)::DOUBLE AS positive_clv,
+       CASE WHEN total = 0 THEN 0.0 ELSE 100.0 * coalesce(s, 0) / total END AS clv_share_pct
+FROM tot CROSS JOIN names LEFT JOIN g ON g.product_segment IS NOT DISTINCT FROM tot.product_segment AND g.tier_order = names.tier_order"""
+
 SEGMENT_AVERAGE_SQL = SCORED_CTES + """
 SELECT 'age_group' AS dimension, age_group AS segment, count(*)::BIGINT AS customers,
        avg(coalesce(risk_adjusted_clv, 0)) AS mean_clv FROM segmented GROUP BY age_group

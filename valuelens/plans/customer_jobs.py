@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuelens.config import DEFAULT_CATALOG
+from valuelens.operators import coverage
 from valuelens.operators.clv import waterfall_columns
+from valuelens.operators.ingest import ACCOUNTS, CONTACTS, PREDICTIONS
 from valuelens.operators.offers import retention_adjusted
 from valuelens.operators.portfolio import value_risk_quadrants
 from valuelens.operators.segments import churn_features, with_segments
 from valuelens.plans.clv_jobs import current_accounts, latest_predictions, scored_customers
-from valuelens.plans.marketing_jobs import client_profiles, scored_offers
+from valuelens.plans.marketing_jobs import client_profiles, propensities, scored_offers
 from valuelens.session import checkpoint_root, work_folder
 from valuelens.sources.files import write_csv, write_records
+from valuelens.sources.tables import read_table
 
 CLV_DATASET_COLUMNS = (
     "customer_id", "gender", "age", "age_sq", "age_group", "tenure", "tenure_sq", "tenure_group", "credit_score", "credit_tier", "balance",
@@ -40,6 +44,18 @@ def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
         retention_adjusted(F.col("opportunity_value"), F.col("survival_probability")).alias("retention_adjusted_opportunity"))
 
 
+def unscored_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer without a value and every client without an offer, with what became of their profile and score rows."""
+    def levels(spec, made: DataFrame, key: str) -> DataFrame:
+        return coverage.id_levels(spec.prepare(read_table(spark, tables_dir, spec.table)), F.size("_reasons") == 0, made, key)
+
+    known = F.coalesce(F.lower(F.trim("product")).isin(*DEFAULT_CATALOG.codes), F.lit(False))
+    scores = coverage.id_levels(read_table(spark, tables_dir, "propensity_scores"), known, propensities(spark, tables_dir), "client_id")
+    value = coverage.missing_ids("value", levels(ACCOUNTS, current_accounts(spark, tables_dir), "customer_id"),
+                                 levels(PREDICTIONS, latest_predictions(spark, tables_dir), "customer_id"))
+    return value.unionByName(coverage.missing_ids("offers", levels(CONTACTS, client_profiles(spark, tables_dir), "client_id"), scores))
+
+
 def publish_clv_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the complete lifetime-value dataset as CSV and as JSON records; returns the rows as read back from the CSV.
 

@@ -30,3 +30,21 @@ SELECT s.customer_id, gender, age, CAST(age * age AS INT) AS age_sq, age_group,
        pd_risk, survival_probability, risk_adjusted_margin, risk_adjusted_clv
 FROM segmented s JOIN predictions p ON p.customer_id = s.customer_id
 """
+
+UNSCORED_CUSTOMERS_SQL = BOTH_CTES + """,
+value_ids AS (SELECT customer_id AS id FROM churn_accounts UNION SELECT customer_id FROM churn_predictions),
+offer_ids AS (SELECT client_id AS id FROM campaign_contacts UNION SELECT client_id FROM propensity_scores)
+SELECT 'value' AS book, id,
+       CASE WHEN id IN (SELECT customer_id FROM accounts) THEN 'ok' WHEN id NOT IN (SELECT customer_id FROM churn_accounts) THEN 'absent'
+            WHEN id NOT IN (SELECT customer_id FROM acc_d) THEN 'invalid' ELSE 'displaced' END AS profile_status,
+       CASE WHEN id IN (SELECT customer_id FROM predictions) THEN 'ok' WHEN id NOT IN (SELECT customer_id FROM churn_predictions) THEN 'absent'
+            WHEN id NOT IN (SELECT customer_id FROM pred_d) THEN 'invalid' ELSE 'displaced' END AS score_status
+FROM value_ids WHERE id NOT IN (SELECT customer_id FROM scored)
+UNION ALL
+SELECT 'offers', id,
+       CASE WHEN id IN (SELECT client_id FROM profiles) THEN 'ok' WHEN id NOT IN (SELECT client_id FROM campaign_contacts) THEN 'absent'
+            WHEN id NOT IN (SELECT client_id FROM c_valid) THEN 'invalid' ELSE 'displaced' END AS profile_status,
+       CASE WHEN id IN (SELECT client_id FROM props) THEN 'ok' WHEN id NOT IN (SELECT client_id FROM propensity_scores) THEN 'absent'
+            WHEN id NOT IN (SELECT client_id FROM s_norm) THEN 'invalid' ELSE 'displaced' END AS score_status
+FROM offer_ids WHERE id NOT IN (SELECT client_id FROM unranked)
+"""

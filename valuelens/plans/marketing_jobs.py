@@ -193,6 +193,11 @@ def campaign_uptake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pr.campaign_uptake(cleaned_contacts(spark, tables_dir), read_table(spark, tables_dir, "campaigns"))
 
 
+def campaign_channel_uptake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which channels work for which promoted product."""
+    return pr.campaign_channel_uptake(cleaned_contacts(spark, tables_dir), read_table(spark, tables_dir, "campaigns"))
+
+
 def approx_distinct_clients_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pr.approx_distinct_clients_by_campaign(cleaned_contacts(spark, tables_dir))
 

@@ -211,6 +211,12 @@ SELECT k.campaign_id, k.campaign_name, k.product, k.channel, coalesce(n, 0)::BIG
        coalesce(o, 0)::BIGINT AS outside_window
 FROM campaigns k LEFT JOIN g ON k.campaign_id = g.campaign_id"""
 
+CAMPAIGN_CHANNEL_UPTAKE_SQL = MARKETING_CTES + """
+SELECT lower(trim(k.channel)) AS channel, lower(trim(k.product)) AS product, count(DISTINCT k.campaign_id)::BIGINT AS campaigns,
+       count(c.contact_id)::BIGINT AS contacts, count_if(c.y = 'yes')::BIGINT AS subscribed,
+       count_if(c.y = 'yes') / nullif(count(c.contact_id), 0) AS uptake_rate
+FROM campaigns k LEFT JOIN contacts c ON c.campaign_id = k.campaign_id GROUP BY 1, 2"""
+
 ASSIGN_ROW_IDS_SQL = MARKETING_CTES + """
 SELECT contact_id, 'C' || CAST(99999 + row_number() OVER (ORDER BY contacted_at, contact_id) AS VARCHAR) AS row_id
 FROM contacts"""
