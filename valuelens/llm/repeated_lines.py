@@ -8,6 +8,8 @@ distance in words.  One line of every connected group stays.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,12 +54,11 @@ def _kinds(lines: DataFrame) -> DataFrame:
     return least.select("id", "doc_id", "size", *packed)
 
 
-def _keys(kinds: DataFrame) -> DataFrame:
+def _keys(kinds: DataFrame, chunk: int) -> DataFrame:
     """(id, key): one key for each three of the four values of a chunk."""
     masks = [~(0xFFFF << 16 * k) for k in range(_LANES - 1)] + [(1 << 48) - 1]
     return kinds.select("id", F.explode(F.array(*(
-        F.xxhash64(F.lit(_LANES * c + k), F.col(s).bitwiseAND(F.lit(m).cast("long")))
-        for c, s in enumerate(_SKETCH) for k, m in enumerate(masks)))).alias("key"))
+        F.xxhash64(F.lit(_LANES * chunk + k), F.col(_SKETCH[chunk]).bitwiseAND(F.lit(m).cast("long"))) for k, m in enumerate(masks)))).alias("key"))
 
 
 def _differing(x: str, y: str) -> Column:
@@ -85,8 +86,15 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     steps = Steps(docs.sparkSession)
     lines = steps.write("lines", _lines(docs.select("doc_id", "text")))
     kinds = steps.write("kinds", _kinds(lines))
-    keys = _keys(kinds)
-    keys = steps.write("keys", keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key"))
+    # Most keys belong to one line only.  They are dropped chunk by chunk, so that few of them are on disk at once.
+    shared = []
+    for c in range(_CHUNKS):
+        steps.free_shuffles()
+        all_keys = _keys(kinds, c)
+        often = all_keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+        shared.append(steps.write(f"keys {c}", all_keys.join(often, "key")))
+        del all_keys, often
+    keys = reduce(DataFrame.unionByName, shared)
     texts = steps.write("texts", lines.join(keys.select(F.col("id").alias("line_id")).distinct(), "line_id", "left_semi")
                         .groupBy(F.col("line_id").alias("id")).agg(F.first("codes").alias("codes"))
                         .select("id", F.decode(F.unhex(F.array_join(F.transform("codes", F.hex), "")), "UTF-16BE").alias("line")))
@@ -107,7 +115,8 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     groups = group_similar(kinds.drop("doc_id"), keys, _differing, near, confirm)
     steps.remove("texts")
-    steps.remove("keys")
+    for c in range(_CHUNKS):
+        steps.remove(f"keys {c}")
     placed = groups.join(kinds.select("id", "doc_id"), "id")
     kept = placed.groupBy("component").agg(F.min_by("id", F.struct("doc_id", "id")).alias("id"))
     losers = groups.join(kept.select("id"), "id", "left_anti").select("id")
