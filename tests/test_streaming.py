@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from valuelens.operators.ingest import CONTACTS, PREDICTIONS
@@ -90,6 +91,16 @@ def test_offer_stream_equals_batch(spark, sf0001, scratch):
     assert _same(got, want)
 
 
+@pytest.mark.parametrize("stream,batch", [
+    (contacts_stream.stream_campaign_contacts, mj.cleaned_contacts),
+    (contacts_stream.stream_campaign_uptake, mj.campaign_uptake)])
+def test_streams_read_tables_kept_as_folders(spark, sf0001, scratch, stream, batch):
+    for name in ("campaign_contacts", "campaigns", "churn_accounts", "churn_predictions", "propensity_scores"):
+        read_table(spark, sf0001, name).repartition(2).write.parquet(f"{scratch}/bank/{name}.parquet")
+    got = stream(spark, f"{scratch}/bank", root=f"{scratch}/out")
+    assert got.count() > 0 and _same(got, batch(spark, sf0001).select(*[F.col(f"`{c}`") for c in got.columns]))
+
+
 def test_new_checkpoint_folder_skips_no_batch(spark, sf0001, scratch):
     src, root = os.path.join(scratch, "again"), os.path.join(scratch, "again_out")
     pieces = _pieces(spark, sf0001, "campaign_contacts", 2)

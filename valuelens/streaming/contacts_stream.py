@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from valuelens.operators.ingest import CONTACTS
 from valuelens.operators.profiling import campaign_counts, campaign_uptake_from_counts
 from valuelens.session import work_folder
-from valuelens.sources.tables import read_table
+from valuelens.sources.tables import read_table, table_files
 from valuelens.sources.versioned import VersionedTable
 from valuelens.streaming.common import (commit_once, commit_source, merge_by_key, rejects_of, start, start_quarantine,
                                         table_stream)
@@ -74,7 +74,7 @@ def run_contacts_stream(spark: SparkSession, folder: str, root: str, file_glob:
 def stream_campaign_contacts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the delivery stream until caught up; return the maintained cleaned contact table."""
     root = root or work_folder(spark, tables_dir, "streams", "campaign_contacts")
-    for q in run_contacts_stream(spark, tables_dir, root, "campaign_contacts.parquet"):
+    for q in run_contacts_stream(spark, table_files(tables_dir, "campaign_contacts"), root):
         q.awaitTermination()
     return VersionedTable(spark, f"{root}/contacts").read().select(*[F.col(f"`{c}`") for c in CONTACTS.columns])
 
@@ -89,7 +89,7 @@ def stream_campaign_uptake(spark: SparkSession, tables_dir: str, root: str | Non
     """Run the delivery stream with running campaign counts; return the per-campaign table, which every batch publishes."""
     root = root or work_folder(spark, tables_dir, "streams", "campaign_uptake")
     campaigns = read_table(spark, tables_dir, "campaigns")
-    for q in run_contacts_stream(spark, tables_dir, root, "campaign_contacts.parquet", campaigns):
+    for q in run_contacts_stream(spark, table_files(tables_dir, "campaign_contacts"), root, campaigns=campaigns):
         q.awaitTermination()
     published = VersionedTable(spark, f"{root}/campaign_uptake").read()
     if published is not None:
