@@ -12,6 +12,7 @@ from valuelens.operators.ingest import ACCOUNTS, PREDICTIONS
 from valuelens.operators.latest import HI, LO
 from valuelens.session import work_folder
 from valuelens.sources.schemas import schema_of
+from valuelens.sources.tables import table_files
 from valuelens.sources.versioned import VersionedTable
 from valuelens.streaming.common import commit_once, commit_source, merge_by_key, rejects_of, start, start_quarantine, table_stream
 
@@ -89,7 +90,6 @@ def run_clv_stream(spark: SparkSession, accounts_folder: str, predictions_folder
 def stream_clv_scoring(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the streams over the tables until caught up; return the maintained scored table."""
     root = root or work_folder(spark, tables_dir, "streams", "clv_scoring")
-    for q in run_clv_stream(spark, tables_dir, tables_dir, root, "churn_accounts.parquet",
-                            "churn_predictions.parquet"):
+    for q in run_clv_stream(spark, table_files(tables_dir, "churn_accounts"), table_files(tables_dir, "churn_predictions"), root):
         q.awaitTermination()
     return VersionedTable(spark, f"{root}/scored").read().select(*SCORED_STREAM_COLUMNS)
