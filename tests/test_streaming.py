@@ -94,7 +94,8 @@ def test_offer_stream_equals_batch(spark, sf0001, scratch):
 @pytest.mark.parametrize("stream,batch", [
     (contacts_stream.stream_campaign_contacts, mj.cleaned_contacts),
     (contacts_stream.stream_campaign_uptake, mj.campaign_uptake),
-    (clv_stream.stream_clv_scoring, cj.scored_customers)])
+    (clv_stream.stream_clv_scoring, cj.scored_customers),
+    (offers_stream.stream_offer_scoring, mj.recommendations)])
 def test_streams_read_tables_kept_as_folders(spark, sf0001, scratch, stream, batch):
     for name in ("campaign_contacts", "campaigns", "churn_accounts", "churn_predictions", "propensity_scores"):
         read_table(spark, sf0001, name).repartition(2).write.parquet(f"{scratch}/bank/{name}.parquet")

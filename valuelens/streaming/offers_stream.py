@@ -19,6 +19,7 @@ from valuelens.operators.marketing import client_profile, propensities_from_stat
 from valuelens.operators.offers import offer_columns, rank_by_opportunity, recommendation_columns
 from valuelens.session import work_folder
 from valuelens.sources.schemas import schema_of
+from valuelens.sources.tables import table_files
 from valuelens.sources.versioned import VersionedTable
 from valuelens.streaming.common import commit_once, commit_source, merge_by_key, start, table_stream
 
@@ -114,6 +115,5 @@ def run_offer_stream(spark: SparkSession, scores_folder: str, contacts_folder: s
 def stream_offer_scoring(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run both streams until caught up; return the maintained recommendation table."""
     root = root or work_folder(spark, tables_dir, "streams", "offer_scoring")
-    run_offer_stream(spark, tables_dir, tables_dir, root, "propensity_scores.parquet",
-                     "campaign_contacts.parquet").awaitTermination()
+    run_offer_stream(spark, table_files(tables_dir, "propensity_scores"), table_files(tables_dir, "campaign_contacts"), root).awaitTermination()
     return VersionedTable(spark, f"{root}/recommendations").read().select(*OFFER_STREAM_COLUMNS)
