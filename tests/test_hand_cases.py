@@ -123,6 +123,19 @@ def test_lift_capture_is_monotone_and_ends_at_100(spark):
     assert caps == sorted(caps) and caps[-1] == 100.0
 
 
+def test_isotonic_makes_the_pairs_once_for_all_products(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(score):
+        made.add(1)
+        return score
+
+    rows = spark.createDataFrame([(p, i, i / 10, i % 2) for p in "pqr" for i in range(10)], "product string, client_id int, score double, label int")
+    pairs = rows.withColumn("score", F.udf(counted, "double")("score"))
+    assert ev.isotonic_calibration(pairs, ["p", "q", "r"]).count() == 30
+    assert made.value == 30
+
+
 def test_isotonic_pools_violations(spark):
     pairs = _pairs(spark, [0.1, 0.2, 0.3, 0.4], [0, 1, 0, 1])
     got = {r.score: r.calibrated for r in ev.isotonic_calibration(pairs, ["p"]).collect()}
