@@ -50,6 +50,30 @@ def test_near_duplicates_match_all_pairs(spark, odd_texts):
     assert got == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_compare_few_texts_of_one_origin(spark, monkeypatch):
+    """Texts made from one, each with words of its own, are alike but do not link: their pairs must not all be compared in full."""
+    rng = random.Random(12)
+    base, texts, compared = _words(rng, 300, 100_000), [], []
+    for k in range(60):
+        copy = list(base)
+        for at in rng.sample(range(300), 18):
+            copy[at] = f"own{k}x{at}"
+        texts.append((k, " ".join(copy)))
+    texts.append((60, texts[59][1] + " end"))
+    group = near_duplicates.group_similar
+
+    def counting(items, keys, distance, near, confirm):
+        def counted(pairs):
+            compared.append(pairs.count())
+            return confirm(pairs)
+        return group(items, keys, distance, near, counted)
+
+    monkeypatch.setattr(near_duplicates, "group_similar", counting)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(_docs(spark, texts), words=2).collect()}
+    assert got == {k: k for k in range(60)} | {60: 59}
+    assert sum(compared) <= len(texts)
+
+
 def test_repeated_lines_keep_one_of_each_group(spark, odd_texts):
     line = "the quick brown fox jumps over a lazy dog near the old river bank at noon"
     texts = [*odd_texts, (20, f"{line}\nshort one"), (21, f"own words of this text here now\n{line}\nshort one\n{line.upper()}"), (22, line)]
