@@ -114,6 +114,30 @@ def test_repeated_lines_find_a_changed_word_in_lines_of_any_length(spark):
     assert all(sum(got[1000 + k] for k in range(n, 120, 3)) >= 39 for n in range(3))
 
 
+def test_repeated_lines_compare_few_lines_of_one_origin(spark, monkeypatch):
+    """Lines made from one, each with more words of its own than may differ, must not all be compared word by word."""
+    rng = random.Random(13)
+    base, texts, compared = _words(rng, 60, 100_000), [], []
+    for k in range(80):
+        line = list(base)
+        for at in rng.sample(range(60), 9):
+            line[at] = f"own{k}x{at}"
+        texts.append((k, " ".join(line)))
+    texts.append((80, texts[79][1] + " end"))
+    group = repeated_lines.group_similar
+
+    def counting(items, keys, distance, near, confirm):
+        def counted(pairs):
+            compared.append(pairs.count())
+            return confirm(pairs)
+        return group(items, keys, distance, near, counted)
+
+    monkeypatch.setattr(repeated_lines, "group_similar", counting)
+    got = {r.doc_id: r.lines_dropped for r in repeated_lines.drop_repeated_lines(_docs(spark, texts)).collect()}
+    assert got[80] == 1
+    assert sum(compared) <= 2 * len(texts)
+
+
 def test_benchmark_items_are_found_despite_edits(spark, odd_texts):
     rng = random.Random(3)
     items = [(k, " ".join(_words(rng, 20 + k, 5000))) for k in range(30)]
