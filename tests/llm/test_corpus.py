@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from valuelens.llm import (decontamination, language, mixing, near_duplicates, neighbours, pages, quality, repeated_lines,
                            token_counts, tokens, toxicity)
@@ -138,6 +139,26 @@ def test_repeated_lines_compare_few_lines_of_one_origin(spark, monkeypatch):
     assert sum(compared) <= 2 * len(texts)
 
 
+def test_repeated_lines_meet_under_one_key_only(spark, monkeypatch):
+    """Near-copies share most of their keys: a pair must come up once, not once under every key."""
+    rng = random.Random(14)
+    base, texts, met = _words(rng, 40, 100_000), [], []
+    for k in range(20):
+        texts.append((k, " ".join([*base[:2 * k], f"own{k}", *base[2 * k + 1:]])))
+    group = repeated_lines.group_similar
+
+    def counting(items, keys, distance, near, confirm):
+        held = items.join(keys, "id")
+        pairs = held.alias("x").join(held.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id")) & near("x", "y"))
+        met.append((pairs.count(), pairs.select("x.id", "y.id").distinct().count()))
+        return group(items, keys, distance, near, confirm)
+
+    monkeypatch.setattr(repeated_lines, "group_similar", counting)
+    got = {r.doc_id: r.lines_dropped for r in repeated_lines.drop_repeated_lines(_docs(spark, texts)).collect()}
+    assert got == {k: int(k > 0) for k in range(20)}
+    assert met[0][0] == met[0][1] > 100
+
+
 def test_benchmark_items_are_found_despite_edits(spark, odd_texts):
     rng = random.Random(3)
     items = [(k, " ".join(_words(rng, 20 + k, 5000))) for k in range(30)]
